@@ -108,7 +108,7 @@ GROUP BY state
 
 EMBEDDING_LENGTH_AUDIT_SQL = """
 SELECT table_name, vector_length, count(*) AS rows,
-       count_if(vector_length > 0 AND list_bool_and(list_transform(v, lambda x: x = 0.0))) AS zero_rows
+       count(*) FILTER (WHERE vector_length > 0 AND list_bool_and(list_transform(v, lambda x: x = 0.0))) AS zero_rows
 FROM (SELECT 'transaction_analytics' AS table_name, CAST(len(text_embedding) AS INTEGER) AS vector_length,
              text_embedding AS v FROM transaction_analytics
       UNION ALL

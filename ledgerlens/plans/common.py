@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+import ledgerlens
+
 # The run timestamp that the reports and jobs use by default, so that results
 # are repeatable: run_ts 2025-01-01 00:00:00 UTC, run date 2025-01-01.
 RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -20,9 +25,34 @@ SESSION_SETTINGS = {
 }
 
 
+_SHIPPED_FLAG = "ledgerlens.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (once per application).
+
+    The pandas UDFs and ``mapInPandas`` functions refer to this package, so
+    the executors need it; ``addPyFile`` distributes a zip of it.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_FLAG, None) == "true" or spark.conf.get(_SHIPPED_FLAG, None) == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(ledgerlens.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-pkg-"), "ledgerlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs rely on (idempotent)."""
+    """Apply the session settings the jobs rely on and ship the package (idempotent)."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
