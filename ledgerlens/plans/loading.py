@@ -11,6 +11,7 @@ The ``*_SQL`` constants state the same results in plain SQL over the tables
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -171,7 +172,11 @@ def copy_analytics(spark: SparkSession, tables_dir: str, purpose: str) -> Partit
 
 
 def load_new_rows(
-    raw: DataFrame, table: PartitionedTable, run_ts: dt.datetime = RUN_TS, dedupe: bool = True
+    raw: DataFrame,
+    table: PartitionedTable,
+    run_ts: dt.datetime = RUN_TS,
+    dedupe: bool = True,
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
     """Insert the raw rows whose id the table lacks; return whether anything was written.
 
@@ -179,7 +184,8 @@ def load_new_rows(
     double load or a re-run never inserts an id twice. Every load rule is
     checked on the new rows before anything is written; the new rows are kept
     (memory, then disk) between the check and the write so that the anti-join
-    runs once.
+    runs once. ``enrich`` may fill the enrichment columns of the clean rows
+    (vector, prediction) before they are appended.
     """
     table.recover()
     new = incremental.new_rows(raw, table.read())
@@ -190,7 +196,10 @@ def load_new_rows(
         if new.isEmpty():
             return False
         incremental.check_load_rules(new)
-        table.append(incremental.as_analytics_rows(incremental.clean_rows(new, run_ts)))
+        rows = incremental.as_analytics_rows(incremental.clean_rows(new, run_ts))
+        if enrich is not None:
+            rows = enrich(rows)
+        table.append(rows)
         return True
     finally:
         new.unpersist()
