@@ -55,7 +55,7 @@ class PartitionedTable:
 
     # ---- reading -------------------------------------------------------
     def exists(self) -> bool:
-        return workspace.exists(self.spark, f"{self.path}/_SUCCESS") or workspace.exists(self.spark, self.path)
+        return workspace.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The table, read lazily; filters on the date prune partitions."""
@@ -82,14 +82,17 @@ class PartitionedTable:
         """
         self.recover()
         stage = f"{self.stage_root}/{uuid.uuid4().hex}"
-        new_contents.select(*self.columns).write.mode("errorifexists").partitionBy(self.partition_col).parquet(stage)
+        self._layout(new_contents).write.mode("errorifexists").partitionBy(self.partition_col).parquet(stage)
         if interrupt_after_stage:
             raise StageInterrupted(f"stopped after writing stage {stage}")
         self._apply(stage)
         workspace.remove_own(self.spark, stage)
 
     def _apply(self, stage: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(stage)
+        # The stage is already laid out (one sorted run per date and task), so
+        # applying it needs only a local sort, no shuffle.
+        staged = self.spark.read.schema(self.schema).parquet(stage).select(*self.columns)
+        keys = [self.partition_col, *self.sort_cols]
         conf = self.spark.conf
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
         # The session setting is what the file writer honours in every code path;
@@ -97,7 +100,7 @@ class PartitionedTable:
         conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (
-                self._layout(staged)
+                staged.sortWithinPartitions(*keys)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.partition_col)
