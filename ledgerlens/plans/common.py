@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 import ledgerlens
+from ledgerlens import workspace
 
 # The run timestamp that the reports and jobs use by default, so that results
 # are repeatable: run_ts 2025-01-01 00:00:00 UTC, run date 2025-01-01.
@@ -55,4 +56,5 @@ def prepare_session(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     ship_package(spark)
+    workspace.shared_root(spark)
     return spark

@@ -184,7 +184,7 @@ def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAININ
         model, _ = train_model(rows)
         model.save(path)
         summary = clf.class_weight_rows(rows, LABEL).withColumnRenamed(LABEL, "label")
-        return summary.select("label", "rows", "weight").where(F.col("label").isin(model.labels)).cache()
+        return summary.select("label", "rows", "weight").where(F.col("label").isin(model.labels))
     finally:
         rows.unpersist()
 
@@ -352,7 +352,11 @@ def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         holdout = features(rows.where(F.col("holdout")).where(F.col(LABEL).isin(labels))).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        _, history = clf.fit_mlp_early_stopping(train, holdout, labels, EMBEDDING_DIM)
+        try:
+            _, history = clf.fit_mlp_early_stopping(train, holdout, labels, EMBEDDING_DIM)
+        finally:
+            train.unpersist()
+            holdout.unpersist()
     finally:
         vecs.unpersist()
     best = min(h["holdout_log_loss"] for h in history)
