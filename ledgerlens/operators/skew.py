@@ -12,7 +12,8 @@ Hot keys come from exact per-key counts that the caller already has (the
 distinct step that produced the lookup side). Only the hot keys travel to the
 driver and back as a broadcast, and only after their number is checked against
 ``max_hot_keys``; beyond that bound the join falls back to adaptive skew-join
-splitting.
+splitting. A lookup side whose counted size bound is small is broadcast
+instead, which needs no salting at all.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SPLIT = 500_000
 DEFAULT_MAX_HOT_KEYS = 10_000
+# A lookup side is broadcast when (number of keys) x (per-row bound) is under
+# this limit; the default per-row bound covers a 768-double vector and a key.
+DEFAULT_LOOKUP_ROW_BYTES = 768 * 8 + 512
+DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def hot_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_split: int, max_hot_keys: int):
@@ -44,11 +49,18 @@ def salted_lookup_join(
     how: str = "inner",
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    lookup_row_bytes: int = DEFAULT_LOOKUP_ROW_BYTES,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` (one row per key) on ``key``, splitting hot keys.
 
-    ``key_counts`` holds the number of ``rows`` per key in ``count_col``.
+    ``key_counts`` holds the number of ``rows`` per key in ``count_col``. When
+    the counted keys times ``lookup_row_bytes`` fit ``broadcast_limit_bytes``
+    the lookup is broadcast and no side is shuffled; otherwise the join is a
+    shuffle join with hot keys salted.
     """
+    if key_counts.count() * lookup_row_bytes <= broadcast_limit_bytes:
+        return rows.join(F.broadcast(lookup), on=key, how=how)
     found = hot_keys(key_counts, key, count_col, rows_per_split, max_hot_keys)
     if not found:
         return rows.join(lookup, on=key, how=how)

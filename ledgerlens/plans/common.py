@@ -17,12 +17,17 @@ from ledgerlens import workspace
 RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Sessions the jobs rely on: UTC dates, adaptive execution with skew-join
-# splitting and partition coalescing.
+# splitting and partition coalescing. Joins are broadcast only on a measured
+# size: the planner's estimate-based broadcast is off, adaptive execution
+# broadcasts a side whose materialised shuffle output is under 32 MB, and the
+# jobs' own broadcast hints come after a counted size check.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 
 

@@ -41,17 +41,27 @@ def test_salted_join_equals_plain_join(spark):
     )
     counts = rows.groupBy("normalized_desc").agg(F.count(F.lit(1)).alias("rows"))
     lookup = counts.select("normalized_desc", F.length("normalized_desc").alias("v"))
-    salted = salted_lookup_join(rows, lookup, "normalized_desc", counts, how="left", rows_per_split=20)
+    salted = salted_lookup_join(
+        rows, lookup, "normalized_desc", counts, how="left", rows_per_split=20, broadcast_limit_bytes=0
+    )
     plain = rows.join(lookup, on="normalized_desc", how="left")
     assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
         map(tuple, plain.collect()), key=str
     )
 
 
+def test_small_lookup_is_broadcast(spark):
+    rows = spark.createDataFrame([("a", "K"), ("b", "K")], "transaction_id string, normalized_desc string")
+    counts = rows.groupBy("normalized_desc").agg(F.count(F.lit(1)).alias("rows"))
+    out = salted_lookup_join(rows, counts.select("normalized_desc", F.lit(1).alias("v")), "normalized_desc", counts)
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+    assert out.count() == 2
+
+
 def test_embed_rows_keeps_every_row(spark):
     rows = spark.createDataFrame([(f"i{i}", TEXTS[i % 3]) for i in range(90)] + [("n", None)],
                                  "transaction_id string, normalized_desc string")
-    out = embed_rows(rows, rows_per_split=10)
+    out = embed_rows(rows, rows_per_split=10, broadcast_limit_bytes=0)
     assert out.count() == 91
     assert out.where(F.col("text_embedding").isNull()).count() == 1
 
