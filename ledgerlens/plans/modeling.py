@@ -170,21 +170,43 @@ def model_path(spark: SparkSession, purpose: str, name: str = MODEL_NAME) -> str
     return f"{workspace.new_folder(spark, purpose)}/models/{name}"
 
 
+def training_fingerprint(rows: DataFrame) -> str:
+    """Order-independent digest of the training input: row count and a hash sum of (id, description, label)."""
+    h = F.xxhash64(F.col(ID), F.col(DESC), F.col(LABEL))
+    row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
+def _fingerprint_path(path: str) -> str:
+    return f"{path}/training_fingerprint"
+
+
 def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """The training job: gate, train, store under ``path``; return (label, rows, weight) per class.
 
     Qualifying rows have a label and a description (vectors are recomputed
     from the description). Below ``min_rows`` the job fails and stores nothing.
+    When the stored model was trained on exactly the same rows (same
+    fingerprint), it is kept as it is: retraining would only reproduce it up
+    to floating-point summation order, and a re-run must not change scores.
     """
+    spark = analytics.sparkSession
     rows = labelled_rows(analytics).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
         if n < min_rows:
             raise clf.TrainingRejected(f"training needs at least {min_rows} qualifying rows, found {n}")
-        model, _ = train_model(rows)
-        model.save(path)
+        fingerprint = training_fingerprint(rows)
+        stored = _fingerprint_path(path)
+        if workspace.exists(spark, stored) and workspace.read_text(spark, stored) == fingerprint:
+            labels = clf.TrainedModel.load(path).labels
+        else:
+            model, _ = train_model(rows)
+            model.save(path)
+            workspace.write_text(spark, stored, fingerprint)
+            labels = model.labels
         summary = clf.class_weight_rows(rows, LABEL).withColumnRenamed(LABEL, "label")
-        return summary.select("label", "rows", "weight").where(F.col("label").isin(model.labels))
+        return summary.select("label", "rows", "weight").where(F.col("label").isin(labels))
     finally:
         rows.unpersist()
 
