@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,18 +253,23 @@ def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM) -> str
     descriptions each get their own vector.
     """
     replay_vector_stages(table)
-    pending = table.read().where(awaiting_vector()).select(ID, DESC)
-    if pending.isEmpty():
-        return "skip"
-    keys = pending.distinct()
-    staged = embed_rows(keys, DESC, dim).select(ID, DESC, vectors.with_zero_fallback("text_embedding", dim).alias("text_embedding"))
-    path = _write_vector_stage(table, staged)
-    stage = table.spark.read.parquet(path)
-    # Every staged row carries a vector (the fallback guarantees it), so the
-    # guard compares row counts, which Parquet answers from file footers.
-    expected, got = keys.count(), stage.count()
-    if expected != got:
-        raise GuardFailed(f"{expected} pending rows but {got} vectors")
+    # The pending keys feed the emptiness check, the embedding and the guard;
+    # keep them (memory, then disk) so the table is scanned once.
+    keys = table.read().where(awaiting_vector()).select(ID, DESC).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if keys.isEmpty():
+            return "skip"
+        staged = embed_rows(keys, DESC, dim).select(
+            ID, DESC, vectors.with_zero_fallback("text_embedding", dim).alias("text_embedding")
+        )
+        path = _write_vector_stage(table, staged)
+        # Every staged row carries a vector (the fallback guarantees it), so the
+        # guard compares row counts, which Parquet answers from file footers.
+        expected, got = keys.count(), table.spark.read.parquet(path).count()
+        if expected != got:
+            raise GuardFailed(f"{expected} pending rows but {got} vectors")
+    finally:
+        keys.unpersist()
     _apply_vector_stage(table, path, [ID, DESC], only_pending=True)
     workspace.remove_own(table.spark, path)
     return "ok"

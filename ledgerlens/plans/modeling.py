@@ -213,18 +213,21 @@ def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAININ
 
 def predict_and_merge(table: PartitionedTable, model: clf.TrainedModel, interrupt_after_stage: bool = False) -> int:
     """Score rows awaiting a category and merge label and confidence into them (matched only)."""
-    keys = table.read().where(awaiting_category()).select(ID, DESC).distinct()
-    if keys.isEmpty():
-        return 0
-    scored = score_rows(model, keys).select(ID, DESC, "predicted", "confidence")
-    return keyed_update(
-        table,
-        scored,
-        [ID, DESC],
-        {"predicted_category": "predicted", "confidence_score": "confidence"},
-        target_filter=awaiting_category(),
-        interrupt_after_stage=interrupt_after_stage,
-    )
+    keys = table.read().where(awaiting_category()).select(ID, DESC).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if keys.isEmpty():
+            return 0
+        scored = score_rows(model, keys).select(ID, DESC, "predicted", "confidence")
+        return keyed_update(
+            table,
+            scored,
+            [ID, DESC],
+            {"predicted_category": "predicted", "confidence_score": "confidence"},
+            target_filter=awaiting_category(),
+            interrupt_after_stage=interrupt_after_stage,
+        )
+    finally:
+        keys.unpersist()
 
 
 # ---------------------------------------------------------------- queries
