@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -352,21 +353,22 @@ def classification_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.one_vs_rest_auc(pairs, LABEL, "predicted_user_feedback_cat_probs")
 
 
-def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the perceptron (hidden layers 128, 64, 32) in rounds until the holdout loss stalls.
+def train_perceptron(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.TrainedModel, list[dict]]:
+    """Fit the perceptron (hidden layers 128, 64, 32) with early stopping on the holdout slice.
 
-    One row per round: iterations so far, holdout log loss, whether it improved,
-    and whether the round's model is the one kept.
+    Classes are balanced by deterministic resampling in proportion to the class
+    weights (the perceptron takes no weight column). Returns the model of the
+    best round, stored like the default model, and one record per round.
     """
-    rows = labelled_rows(_analytics(spark, tables_dir))
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
     weighted = clf.weighted_training_rows(learn, weights, DESC)
     balanced = clf.resample_balanced(weighted, [DESC, LABEL])
     indexer = StringIndexer(inputCol=LABEL, outputCol="label_index", stringOrderType="alphabetAsc").fit(learn)
     labels = list(indexer.labelsArray[0])
-    vecs = embed_descriptions(rows.select(DESC).distinct(), DESC, EMBEDDING_DIM).persist(StorageLevel.MEMORY_AND_DISK)
+    vecs = embed_descriptions(rows.select(DESC).distinct(), DESC, dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+
         def features(df: DataFrame) -> DataFrame:
             joined = df.join(vecs, on=DESC)
             return indexer.transform(joined).select(
@@ -378,14 +380,27 @@ def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            _, history = clf.fit_mlp_early_stopping(train, holdout, labels, EMBEDDING_DIM)
+            best, history = clf.fit_mlp_early_stopping(train, holdout, labels, dim)
         finally:
             train.unpersist()
             holdout.unpersist()
     finally:
         vecs.unpersist()
+    return clf.TrainedModel(PipelineModel(stages=[indexer, best]), labels), history
+
+
+def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the perceptron (hidden layers 128, 64, 32) in rounds until the holdout loss stalls.
+
+    One row per round: iterations so far, holdout log loss, whether it
+    improved, and whether the round's model is the one kept (and stored).
+    """
+    rows = labelled_rows(_analytics(spark, tables_dir))
+    model, history = train_perceptron(rows)
+    model.save(model_path(spark, "early-stopping"))
     best = min(h["holdout_log_loss"] for h in history)
-    out = [(h["round"], h["iterations"], h["holdout_log_loss"], h["improved"], h["holdout_log_loss"] == best) for h in history]
-    return spark.createDataFrame(
-        out, "round int, iterations int, holdout_log_loss double, improved boolean, kept boolean"
-    )
+    out = [
+        (h["round"], h["iterations"], h["holdout_log_loss"], h["improved"], h["holdout_log_loss"] == best)
+        for h in history
+    ]
+    return spark.createDataFrame(out, "round int, iterations int, holdout_log_loss double, improved boolean, kept boolean")

@@ -46,3 +46,19 @@ def test_per_class_metrics(spark):
     assert got["A"]["precision"] == pytest.approx(0.6) and got["A"]["recall"] == pytest.approx(0.75)
     assert got["C"]["precision"] is None and got["C"]["recall"] == 0.0 and got["C"]["f1"] is None
     assert got[None]["tp"] == 4 and got[None]["f1"] == pytest.approx((2 * 0.6 * 0.75 / 1.35 + 2 * 0.5 / 1.5) / 2)
+
+
+def test_metrics_agree_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    pairs = [(float(rng.randrange(3)), float(rng.randrange(3))) for _ in range(200)]
+    df = spark.createDataFrame(pairs, "label double, prediction double")
+    names = df.select(F.col("label").cast("int").cast("string").alias("label"),
+                      F.col("prediction").cast("int").cast("string").alias("predicted"))
+    ours = {r["class_name"]: r for r in quality.per_class_metrics(quality.confusion_counts(names, "label", "predicted")).collect()}
+    for k in range(3):
+        for metric, col in [("precisionByLabel", "precision"), ("recallByLabel", "recall"), ("fMeasureByLabel", "f1")]:
+            ev = MulticlassClassificationEvaluator(metricName=metric, metricLabel=float(k))
+            assert ours[str(k)][col] == pytest.approx(ev.evaluate(df))
