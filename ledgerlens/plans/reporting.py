@@ -83,6 +83,16 @@ SELECT predicted_category, count(*) AS rows,
 FROM ({REPORTING_VIEW_SQL}) v WHERE category_source = 'Predicted' GROUP BY predicted_category
 """
 
+MERCHANT_CONFIDENCE_SQL = f"""
+SELECT normalized_desc, count(*) AS predicted_rows, avg(confidence_score) AS mean_confidence,
+       min(confidence_score) AS min_confidence,
+       count(*) FILTER (WHERE confidence_score < {REVIEW_THRESHOLD}) AS flagged_rows,
+       count(DISTINCT predicted_category) AS predicted_categories
+FROM ({REPORTING_VIEW_SQL}) v
+WHERE category_source = 'Predicted' AND normalized_desc IS NOT NULL
+GROUP BY normalized_desc
+"""
+
 STALE_PREDICTIONS_SQL = """
 SELECT transaction_id, user_feedback_cat, predicted_category, confidence_score
 FROM transaction_analytics
@@ -258,3 +268,24 @@ def approx_distinct_descriptions(spark: SparkSession, tables_dir: str) -> DataFr
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("normalized_desc", 0.01).cast("double").alias("distinct_estimate"),
     )
+
+
+def merchant_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant description with predictions: how sure the model is, to target human review.
+
+    Rows of the reporting view whose category comes from a prediction,
+    grouped by normalised description (map-side combined, so the hot
+    descriptor costs one partial row per task): predicted rows, mean and
+    lowest confidence, rows below the review threshold, and how many
+    different categories the model gave the same description.
+    """
+    report = report_rows(_analytics(spark, tables_dir)).where(
+        (F.col("category_source") == PREDICTED) & F.col("normalized_desc").isNotNull()
+    )
+    return report.groupBy("normalized_desc").agg(
+        F.count(F.lit(1)).alias("predicted_rows"),
+        F.avg("confidence_score").alias("mean_confidence"),
+        F.min("confidence_score").alias("min_confidence"),
+        F.count_if(F.col("confidence_score") < F.lit(REVIEW_THRESHOLD)).alias("flagged_rows"),
+        F.count_distinct("predicted_category").alias("predicted_categories"),
+    )

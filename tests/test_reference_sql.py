@@ -50,6 +50,7 @@ READ_ONLY = [
     (reporting.top_merchants_by_spend, reporting.TOP_MERCHANTS_BY_SPEND_SQL),
     (reporting.low_confidence_by_category, reporting.LOW_CONFIDENCE_BY_CATEGORY_SQL),
     (reporting.stale_predictions, reporting.STALE_PREDICTIONS_SQL),
+    (reporting.merchant_confidence, reporting.MERCHANT_CONFIDENCE_SQL),
 ]
 
 WRITING = [
