@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens import workspace
 from ledgerlens.functions import vectors
 from ledgerlens.functions.categories import has_prediction
-from ledgerlens.operators.embedding import embed_rows
+from ledgerlens.operators.embedding import DescriptionVectors, embed_rows
 from ledgerlens.operators.external_embedding import embed_with_service, local_trigram_service
 from ledgerlens.operators.keyed_update import assert_unique_keys, keyed_update
 from ledgerlens.operators.skew import salted_lookup_join
@@ -244,13 +244,14 @@ def update_vectors(
     workspace.remove_own(table.spark, path)
 
 
-def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM) -> str:
+def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None) -> str:
     """Embed every row awaiting a vector and apply the vectors; return skip or ok.
 
     Each distinct description is embedded once. The stage holds (id,
     description, vector) for every distinct pending (id, description); the
     update matches on both, so two copies of an id with different
-    descriptions each get their own vector.
+    descriptions each get their own vector. With ``store`` the vectors come
+    from the description-vector table (new descriptions are added to it).
     """
     replay_vector_stages(table)
     # The pending keys feed the emptiness check, the embedding and the guard;
@@ -259,7 +260,7 @@ def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM) -> str
     try:
         if keys.isEmpty():
             return "skip"
-        staged = embed_rows(keys, DESC, dim).select(
+        staged = embed_rows(keys, DESC, dim, store=store).select(
             ID, DESC, vectors.with_zero_fallback("text_embedding", dim).alias("text_embedding")
         )
         path = _write_vector_stage(table, staged)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens import workspace
 from ledgerlens.operators import classifier as clf
 from ledgerlens.operators import quality
-from ledgerlens.operators.embedding import embed_descriptions
+from ledgerlens.operators.embedding import DescriptionVectors, embed_descriptions
 from ledgerlens.operators.keyed_update import keyed_update
 from ledgerlens.operators.skew import salted_lookup_join
 from ledgerlens.plans.common import prepare_session
@@ -102,7 +102,14 @@ def labelled_rows(analytics: DataFrame) -> DataFrame:
     )
 
 
-def train_model(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.TrainedModel, DataFrame]:
+def _vectors(descs: DataFrame, dim: int, store: DescriptionVectors | None) -> DataFrame:
+    """Vectors of distinct descriptions, from the description-vector table when given."""
+    return store.lookup(descs) if store is not None else embed_descriptions(descs.select(DESC), DESC, dim)
+
+
+def train_model(
+    rows: DataFrame, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None
+) -> tuple[clf.TrainedModel, DataFrame]:
     """Fit the balanced classifier on the non-holdout ``rows``; return it and its class weights."""
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
@@ -112,7 +119,7 @@ def train_model(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.TrainedM
     if k > clf.MAX_CLASSES:
         raise clf.TrainingRejected(f"{k} classes exceed the supported {clf.MAX_CLASSES}")
     weighted = clf.weighted_training_rows(learn, weights, DESC)
-    vecs = embed_descriptions(weighted.select(DESC).distinct(), DESC, dim)
+    vecs = _vectors(weighted.select(DESC).distinct(), dim, store)
     train = weighted.join(vecs, on=DESC).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clf.fit_logistic(train)
@@ -121,22 +128,28 @@ def train_model(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.TrainedM
     return model, weights
 
 
-def score_descriptions(model: clf.TrainedModel, descs: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+def score_descriptions(
+    model: clf.TrainedModel, descs: DataFrame, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None
+) -> DataFrame:
     """(description, text_embedding, probs, predicted, confidence) for distinct descriptions."""
-    vecs = embed_descriptions(descs.select(DESC), DESC, dim)
+    vecs = _vectors(descs, dim, store)
     return clf.score_vectors(model, vecs).select(DESC, "text_embedding", "probs", "predicted", "confidence")
 
 
-def score_rows(model: clf.TrainedModel, rows: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+def score_rows(
+    model: clf.TrainedModel, rows: DataFrame, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None
+) -> DataFrame:
     """``rows`` plus probs, predicted and confidence, scored once per distinct description."""
     counts = rows.groupBy(DESC).agg(F.count(F.lit(1)).alias("rows"))
-    scored = score_descriptions(model, counts.select(DESC), dim)
+    scored = score_descriptions(model, counts.select(DESC), dim, store)
     if "text_embedding" in rows.columns:
         scored = scored.drop("text_embedding")
     return salted_lookup_join(rows, scored, DESC, counts, how="inner")
 
 
-def enrich_with_model(model: clf.TrainedModel, dim: int = EMBEDDING_DIM) -> Callable[[DataFrame], DataFrame]:
+def enrich_with_model(
+    model: clf.TrainedModel, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A row enricher for the load: vector, prediction and confidence for rows with a description.
 
     Rows without a description keep NULL in all three.
@@ -144,7 +157,7 @@ def enrich_with_model(model: clf.TrainedModel, dim: int = EMBEDDING_DIM) -> Call
 
     def enrich(rows: DataFrame) -> DataFrame:
         counts = rows.where(F.col(DESC).isNotNull()).groupBy(DESC).agg(F.count(F.lit(1)).alias("rows"))
-        scored = score_descriptions(model, counts.select(DESC), dim).select(
+        scored = score_descriptions(model, counts.select(DESC), dim, store).select(
             DESC,
             F.col("text_embedding").alias("__vector"),
             F.col("predicted").alias("__predicted"),
@@ -182,7 +195,9 @@ def _fingerprint_path(path: str) -> str:
     return f"{path}/training_fingerprint"
 
 
-def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+def train_and_store(
+    analytics: DataFrame, path: str, min_rows: int = MIN_TRAINING_ROWS, store: DescriptionVectors | None = None
+) -> DataFrame:
     """The training job: gate, train, store under ``path``; return (label, rows, weight) per class.
 
     Qualifying rows have a label and a description (vectors are recomputed
@@ -202,7 +217,7 @@ def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAININ
         if workspace.exists(spark, stored) and workspace.read_text(spark, stored) == fingerprint:
             labels = clf.TrainedModel.load(path).labels
         else:
-            model, _ = train_model(rows)
+            model, _ = train_model(rows, store=store)
             model.save(path)
             workspace.write_text(spark, stored, fingerprint)
             labels = model.labels
@@ -212,13 +227,18 @@ def train_and_store(analytics: DataFrame, path: str, min_rows: int = MIN_TRAININ
         rows.unpersist()
 
 
-def predict_and_merge(table: PartitionedTable, model: clf.TrainedModel, interrupt_after_stage: bool = False) -> int:
+def predict_and_merge(
+    table: PartitionedTable,
+    model: clf.TrainedModel,
+    interrupt_after_stage: bool = False,
+    store: DescriptionVectors | None = None,
+) -> int:
     """Score rows awaiting a category and merge label and confidence into them (matched only)."""
     keys = table.read().where(awaiting_category()).select(ID, DESC).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if keys.isEmpty():
             return 0
-        scored = score_rows(model, keys).select(ID, DESC, "predicted", "confidence")
+        scored = score_rows(model, keys, store=store).select(ID, DESC, "predicted", "confidence")
         return keyed_update(
             table,
             scored,

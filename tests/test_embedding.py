@@ -124,3 +124,19 @@ def test_service_on_executors_matches_builtin(spark):
     got = {r[0]: r[1] for r in out.collect()}
     for t in TEXTS:
         assert max(abs(a - b) for a, b in zip(got[t], brute_force(t))) < 1e-12
+
+
+def test_description_vector_table_embeds_once(spark):
+    from ledgerlens import workspace
+    from ledgerlens.operators.embedding import DescriptionVectors
+
+    store = DescriptionVectors(spark, workspace.new_folder(spark, "vectors") + "/dv")
+    first = spark.createDataFrame([(t,) for t in TEXTS[:4]] + [(None,)], "normalized_desc string")
+    got = {r[0]: r[1] for r in store.lookup(first).collect()}
+    assert set(got) == set(TEXTS[:4])
+    second = spark.createDataFrame([(t,) for t in TEXTS[2:]], "normalized_desc string")
+    got2 = {r[0]: r[1] for r in store.lookup(second).collect()}
+    assert set(got2) == set(TEXTS[2:])
+    assert store._read().count() == len(TEXTS)
+    for t in TEXTS[2:]:
+        assert max(abs(a - b) for a, b in zip(got2[t], brute_force(t))) < 1e-12
