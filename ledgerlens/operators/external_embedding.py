@@ -10,8 +10,7 @@ reported in ``fallback``; a reply with a different number of vectors than
 texts fails the task. Each batch carries its own keys, so vectors can never
 be matched to the wrong rows.
 
-The number of input partitions caps how many calls run at once; repartition
-the input to set it.
+``concurrency`` caps how many tasks call the service at once.
 """
 
 from __future__ import annotations
@@ -97,8 +96,14 @@ def embed_with_service(
     batch_size: int = 15,
     pause_s: float = 2.0,
     max_attempts: int = 9,
+    concurrency: int | None = None,
 ) -> DataFrame:
-    """``rows`` plus ``text_embedding`` and ``fallback``, from the service, on the executors."""
+    """``rows`` plus ``text_embedding`` and ``fallback``, from the service, on the executors.
+
+    ``concurrency`` caps the number of tasks calling the service at once (the
+    rows are spread round-robin over that many partitions); by default the
+    input partitioning decides.
+    """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema.fields)}, " \
              "text_embedding array<double>, fallback boolean"
 
@@ -108,6 +113,8 @@ def embed_with_service(
             vecs, flags = embed_batches(texts, embed, dim, batch_size, pause_s, max_attempts)
             yield pdf.assign(text_embedding=vecs, fallback=flags)
 
+    if concurrency is not None:
+        rows = rows.repartition(concurrency)
     return rows.mapInPandas(run, schema)
 
 

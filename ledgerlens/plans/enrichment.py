@@ -422,7 +422,13 @@ def embed_external_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pending = pending_embeddings(spark, tables_dir)
     descs = pending.select(DESC).distinct()
-    vectors_df = embed_with_service(descs, DESC, local_trigram_service(EMBEDDING_DIM), pause_s=0.0)
+    vectors_df = embed_with_service(
+        descs,
+        DESC,
+        local_trigram_service(EMBEDDING_DIM),
+        pause_s=0.0,
+        concurrency=spark.sparkContext.defaultParallelism,
+    )
     counts = pending.groupBy(DESC).agg(F.count(F.lit(1)).alias("rows"))
     joined = salted_lookup_join(pending, vectors_df, DESC, counts, how="left")
     return joined.select(ID, "text_embedding", "fallback")

@@ -140,3 +140,15 @@ def test_description_vector_table_embeds_once(spark):
     assert store._read().count() == len(TEXTS)
     for t in TEXTS[2:]:
         assert max(abs(a - b) for a, b in zip(got2[t], brute_force(t))) < 1e-12
+
+
+def test_service_query_equals_builtin_embedding(spark, small_dir):
+    from ledgerlens.plans import enrichment
+
+    service = enrichment.embed_external_batched(spark, small_dir).select(
+        "transaction_id", F.col("text_embedding").alias("a")
+    )
+    builtin = enrichment.embed_text(spark, small_dir).select("transaction_id", F.col("text_embedding").alias("b"))
+    joined = service.join(builtin, "transaction_id").collect()
+    assert len(joined) == builtin.count() == service.count()
+    assert all(max(abs(x - y) for x, y in zip(r["a"], r["b"])) < 1e-12 for r in joined)
