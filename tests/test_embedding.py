@@ -145,10 +145,9 @@ def test_description_vector_table_embeds_once(spark):
 def test_service_query_equals_builtin_embedding(spark, small_dir):
     from ledgerlens.plans import enrichment
 
-    service = enrichment.embed_external_batched(spark, small_dir).select(
-        "transaction_id", F.col("text_embedding").alias("a")
-    )
-    builtin = enrichment.embed_text(spark, small_dir).select("transaction_id", F.col("text_embedding").alias("b"))
-    joined = service.join(builtin, "transaction_id").collect()
-    assert len(joined) == builtin.count() == service.count()
-    assert all(max(abs(x - y) for x, y in zip(r["a"], r["b"])) < 1e-12 for r in joined)
+    def rows(df):
+        return sorted((r[0], tuple(round(x, 12) for x in r[1])) for r in df.collect())
+
+    service = enrichment.embed_external_batched(spark, small_dir).select("transaction_id", "text_embedding")
+    builtin = enrichment.embed_text(spark, small_dir).select("transaction_id", "text_embedding")
+    assert rows(service) == rows(builtin)
