@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SPLIT = 500_000
 DEFAULT_MAX_HOT_KEYS = 10_000
-# A lookup side is broadcast when (number of keys) x (per-row bound) is under
-# this limit; the default per-row bound covers a 768-double vector and a key.
-DEFAULT_LOOKUP_ROW_BYTES = 768 * 8 + 512
+# A lookup side is broadcast when its size bound is under this limit: the
+# measured bytes of its keys plus (number of keys) x (bound for the rest of a
+# row); the default bound covers a 768-double vector and row overhead.
+DEFAULT_LOOKUP_ROW_BYTES = 768 * 8 + 64
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
@@ -55,11 +56,15 @@ def salted_lookup_join(
     """Join ``rows`` with ``lookup`` (one row per key) on ``key``, splitting hot keys.
 
     ``key_counts`` holds the number of ``rows`` per key in ``count_col``. When
-    the counted keys times ``lookup_row_bytes`` fit ``broadcast_limit_bytes``
-    the lookup is broadcast and no side is shuffled; otherwise the join is a
+    the measured key bytes plus the number of keys times ``lookup_row_bytes``
+    (the bound for the rest of a lookup row) fit ``broadcast_limit_bytes``, the
+    lookup is broadcast and no side is shuffled; otherwise the join is a
     shuffle join with hot keys salted.
     """
-    if key_counts.count() * lookup_row_bytes <= broadcast_limit_bytes:
+    size = key_counts.agg(
+        F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum(F.octet_length(key)), F.lit(0)).alias("key_bytes")
+    ).first()
+    if size["key_bytes"] + size["keys"] * lookup_row_bytes <= broadcast_limit_bytes:
         return rows.join(F.broadcast(lookup), on=key, how=how)
     found = hot_keys(key_counts, key, count_col, rows_per_split, max_hot_keys)
     if not found:
