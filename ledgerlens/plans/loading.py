@@ -123,14 +123,13 @@ SELECT transaction_id, posting_date, txn_description, amount_ccy, currency_code,
 FROM n WHERE transaction_id IS NULL
 """
 
-# Fix the one-row-per-column shape independently of whether new rows exist.
+# One row per required column, whether or not there are new rows.
 REQUIRED_COLUMNS_CHECK_SQL = f"""
 WITH n AS ({NEW_ROWS_SQL})
-SELECT column_name, violations FROM (
-  SELECT 1 AS k, 'transaction_id' AS column_name, (SELECT count(*) FROM n WHERE transaction_id IS NULL) AS violations
-  UNION ALL SELECT 2, 'posting_date', 0
-  UNION ALL SELECT 3, 'transaction_amount', (SELECT count(*) FROM n WHERE amount_ccy IS NULL)
-  UNION ALL SELECT 4, 'ingestion_timestamp', 0) t
+SELECT 'transaction_id' AS column_name, (SELECT count(*) FROM n WHERE transaction_id IS NULL) AS violations
+UNION ALL SELECT 'posting_date', 0
+UNION ALL SELECT 'transaction_amount', (SELECT count(*) FROM n WHERE amount_ccy IS NULL)
+UNION ALL SELECT 'ingestion_timestamp', 0
 """
 
 _ANALYTICS_SELECT = """transaction_id, posting_date, normalized_desc, transaction_amount, predicted_category,
