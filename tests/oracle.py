@@ -41,7 +41,7 @@ def _norm(v):
             return "nan"
         return round(v, 9) + 0.0
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral() else format(v.normalize(), "f")
+        return format(v.normalize(), "f")
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):

@@ -57,3 +57,27 @@ def test_holdout_quality(spark, mid_dir, trained):
     metrics = modeling.holdout_metrics(scored)
     mean_f1 = metrics.where(F.col("class_name").isin(taxonomy)).agg(F.avg(F.coalesce("f1", F.lit(0.0)))).first()[0]
     assert mean_f1 >= 0.70
+
+
+def test_gate_refuses_and_stores_nothing(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlens import workspace
+    from ledgerlens.operators.classifier import TrainingRejected
+    from ledgerlens.schemas import ANALYTICS_SCHEMA
+
+    rows = [
+        (f"T{i}", dt.date(2024, 1, 1), f"SHOP {i % 7}", Decimal("1"), None, None, ["Fuel", "Fees"][i % 2],
+         dt.datetime(2024, 1, 1), None)
+        for i in range(499)
+    ]
+    analytics = spark.createDataFrame(rows, ANALYTICS_SCHEMA)
+    path = str(tmp_path / "model")
+    with pytest.raises(TrainingRejected):
+        modeling.train_and_store(analytics, path)
+    assert not workspace.exists(spark, path)
+    one_more = analytics.unionByName(spark.createDataFrame([rows[0]], ANALYTICS_SCHEMA))
+    summary = {r["label"]: (r["rows"], r["weight"]) for r in modeling.train_and_store(one_more, path).collect()}
+    assert summary == {"Fuel": (251, 500 / (2 * 251)), "Fees": (249, 500 / (2 * 249))}
+    assert workspace.exists(spark, path)
