@@ -192,7 +192,7 @@ def _vector_stage_root(table: PartitionedTable) -> str:
     return f"{table.path}__vector_stages"
 
 
-def _write_vector_stage(table: PartitionedTable, staged: DataFrame) -> str:
+def write_vector_stage(table: PartitionedTable, staged: DataFrame) -> str:
     path = f"{_vector_stage_root(table)}/{uuid.uuid4().hex}"
     staged.write.mode("errorifexists").parquet(path)
     return path
@@ -239,7 +239,7 @@ def update_vectors(
     replay_vector_stages(table)
     staged = staged_vectors.select(ID, vectors.with_zero_fallback("text_embedding", dim).alias("text_embedding"))
     assert_unique_keys(staged, [ID])
-    path = _write_vector_stage(table, staged)
+    path = write_vector_stage(table, staged)
     _apply_vector_stage(table, path, [ID], only_pending=False, interrupt_after_stage=interrupt_after_stage)
     workspace.remove_own(table.spark, path)
 
@@ -263,7 +263,7 @@ def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM, store:
         staged = embed_rows(keys, DESC, dim, store=store).select(
             ID, DESC, vectors.with_zero_fallback("text_embedding", dim).alias("text_embedding")
         )
-        path = _write_vector_stage(table, staged)
+        path = write_vector_stage(table, staged)
         # Every staged row carries a vector (the fallback guarantees it), so the
         # guard compares row counts, which Parquet answers from file footers.
         expected, got = keys.count(), table.spark.read.parquet(path).count()

@@ -25,7 +25,15 @@ from ledgerlens.operators.embedding import DescriptionVectors, embed_description
 from ledgerlens.operators.keyed_update import keyed_update
 from ledgerlens.operators.skew import salted_lookup_join
 from ledgerlens.plans.common import prepare_session
-from ledgerlens.plans.enrichment import MIN_TRAINING_ROWS, awaiting_category
+from ledgerlens.functions.vectors import with_zero_fallback
+from ledgerlens.plans.enrichment import (
+    MIN_TRAINING_ROWS,
+    GuardFailed,
+    awaiting_category,
+    awaiting_vector,
+    replay_vector_stages,
+    write_vector_stage,
+)
 from ledgerlens.plans.loading import copy_analytics
 from ledgerlens.schemas import EMBEDDING_DIM
 from ledgerlens.sources.table_store import PartitionedTable
@@ -251,6 +259,53 @@ def predict_and_merge(
         keys.unpersist()
 
 
+def embed_and_predict(
+    table: PartitionedTable, model: clf.TrainedModel, store: DescriptionVectors | None = None
+) -> str:
+    """Vectors for rows awaiting one and predictions for rows awaiting a category, in one rewrite.
+
+    Gives the same table as the embedding job followed by the scoring job
+    (scoring does not read stored vectors), but rewrites the touched date
+    partitions once. Each distinct description is embedded and scored once;
+    (id, description, vector, prediction) are staged together, checked
+    against the pending keys, applied with per-column conditions, and the
+    stage is removed after success. Returns skip or ok.
+    """
+    replay_vector_stages(table)
+    pending = awaiting_vector() | awaiting_category()
+    keys = table.read().where(pending).select(ID, DESC).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if keys.isEmpty():
+            return "skip"
+        scored = score_rows(model, keys, store=store).select(
+            ID,
+            DESC,
+            with_zero_fallback("text_embedding", EMBEDDING_DIM).alias("text_embedding"),
+            "predicted",
+            "confidence",
+        )
+        path = write_vector_stage(table, scored)
+        expected, got = keys.count(), table.spark.read.parquet(path).count()
+        if expected != got:
+            raise GuardFailed(f"{expected} pending rows but {got} staged results")
+    finally:
+        keys.unpersist()
+    keyed_update(
+        table,
+        table.spark.read.parquet(path),
+        [ID, DESC],
+        {"text_embedding": "text_embedding", "predicted_category": "predicted", "confidence_score": "confidence"},
+        target_filter=pending,
+        column_filters={
+            "text_embedding": awaiting_vector(),
+            "predicted_category": awaiting_category(),
+            "confidence_score": awaiting_category(),
+        },
+    )
+    workspace.remove_own(table.spark, path)
+    return "ok"
+
+
 # ---------------------------------------------------------------- queries
 
 
