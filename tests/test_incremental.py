@@ -152,3 +152,27 @@ def test_compute_embeddings_skips_when_nothing_pending(spark):
 def test_unique_workspace_folders(spark):
     assert workspace.new_folder(spark, "x") != workspace.new_folder(spark, "x")
     assert uuid.UUID(int=0)
+
+
+def test_per_column_conditions_in_one_rewrite(spark):
+    table = fresh_table(spark, BASE)
+    src = spark.createDataFrame(
+        [("A", "SHOP A", [5.0], "Fuel", 0.9), ("C", "SHOP C", [6.0], "Fees", 0.8), ("B", "SHOP B", [7.0], "Dining", 0.7)],
+        "transaction_id string, normalized_desc string, v array<double>, p string, c double",
+    )
+    awaiting_vec = F.coalesce(F.array_size("text_embedding"), F.lit(0)) == 0
+    awaiting_pred = F.coalesce(F.col("predicted_category"), F.lit("")) == ""
+    keyed_update(
+        table,
+        src,
+        ["transaction_id", "normalized_desc"],
+        {"text_embedding": "v", "predicted_category": "p", "confidence_score": "c"},
+        target_filter=awaiting_vec | awaiting_pred,
+        column_filters={"text_embedding": awaiting_vec, "predicted_category": awaiting_pred, "confidence_score": awaiting_pred},
+    )
+    got = {r["transaction_id"]: r for r in table.read().where(F.col("normalized_desc").isNotNull()).collect()}
+    assert got["A"]["text_embedding"] == [5.0] and got["A"]["predicted_category"] == "Fuel"
+    assert got["C"]["text_embedding"] == [1.0, 2.0] and got["C"]["predicted_category"] == "Fuel"
+    assert got["B"]["text_embedding"] == [7.0] and got["B"]["predicted_category"] == "Dining"
+    assert got["D"]["text_embedding"] is None and got["D"]["predicted_category"] is None
+    assert table.read().count() == len(BASE)
