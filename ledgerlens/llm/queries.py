@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import workspace
-from ledgerlens.llm import byte_bpe, language_id, quality_rules, token_files, url_filter
+from ledgerlens.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_templates,
+    ngram_join,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    token_files,
+    url_filter,
+)
 
 END_ID = 2
 URL_RULES = {
@@ -33,6 +44,34 @@ def tokenizer_file(name: str) -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents, by place and digest."""
+    model = secret_scan.train(secret_scan.labelled_findings(spark))
+    return secret_scan.scan(table(spark, tables_dir, "documents"), model)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing passages of 200 bytes that repeat in the corpus takes from every document."""
+    found = repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with edits."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dropped from every document because their template recurs, with a digest of the rest."""
+    found = line_templates.drop_recurring_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set size and group of similar documents for every document."""
+    return ngram_join.similarity_components(table(spark, tables_dir, "documents"))
+
+
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token-id files, read them back and list each document's place and checksum."""
     path = workspace.new_folder(spark, "token-files")

@@ -11,6 +11,7 @@ of a document in the whole corpus is its shard's start plus its place there.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, groupby
@@ -28,6 +29,20 @@ CACHED_WORDS = 400_000
 BLOCKS = "shard long, start long, doc_ids binary, bounds binary, ids binary, width long"
 
 
+PLAIN = re.compile(rb"[a-z]+")
+CLOSING_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?!\S)")
+COMBINING = re.compile(rb"[\xcc\xcd]")
+
+
+def separate(text: bytes) -> bytes:
+    """Lower-case A-Z and set marks at the end of a word apart, as the tokenizer does itself.
+
+    Fewer different words remain to be encoded. Texts with combining characters,
+    which may merge with the letter or mark before them, are left as they are.
+    """
+    return text if COMBINING.search(text) else CLOSING_MARKS.sub(rb" \1", text.lower())
+
+
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space; each word between white space is encoded once."""
 
@@ -45,11 +60,18 @@ class WordEncoder:
         """Packed ids of each text, closed by the end id."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        split = [separate(text).split() for text in texts]
         kind = f"<u{self.width}"
-        self.known.update(zip(new, (np.array(c.ids, dtype=kind).tobytes() for c in coded), strict=True))
+        new = set().union(*split).difference(self.known)
+        plain = [word for word in new if PLAIN.fullmatch(word)]
+        for word in plain:  # nothing to normalise or to split
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            self.known[word] = np.array(ids, dtype=kind).tobytes()
+        rest = list(new.difference(plain))
+        for at in range(0, len(rest), 4096):
+            part = rest[at : at + 4096]
+            coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.known.update(zip(part, (np.array(c.ids, dtype=kind).tobytes() for c in coded), strict=True))
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 
