@@ -35,9 +35,9 @@ from ledgerlens.llm.words import mix, ngram_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-CHUNK_ENTRIES = 1 << 20
+CHUNK_ENTRIES = 1 << 19
 CHUNK_DOCUMENTS = 1 << 16
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 HEADER = -1
 ENTRIES = "block long, chunk long, grams binary, places binary, ranks binary"
 

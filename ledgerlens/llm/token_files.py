@@ -24,8 +24,8 @@ from ledgerlens.llm import elias_fano
 from ledgerlens.llm.rows import map_rows
 
 SHARD_BYTES = 32 << 20
-BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+BLOCK_TOKENS = 1 << 19
+CACHED_WORDS = 250_000
 BLOCKS = "shard long, start long, doc_ids binary, bounds binary, ids binary, width long"
 
 
@@ -107,7 +107,7 @@ def write_corpus(documents: DataFrame, definition: str, end_id: int, path: str)
         for row in rows:
             held.append(row)
             size += len(row[1] or b"")
-            if size > 1 << 21:
+            if size > 1 << 20:
                 yield from flush(encoder, held)
                 held, size = [], 0
         yield from flush(encoder, held)

@@ -90,8 +90,8 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the n-word windows; a shorter text counts as one window, no words give none."""
     if 0 < len(words) < n:
-        short = np.uint64(len(words)) * _PLACE[-1]
-        return mix(np.atleast_1d((words * _PLACE[: len(words)]).sum(dtype=np.uint64) + short))
+        short = np.full(1, len(words), dtype=np.uint64) * _PLACE[-1]
+        return mix(short + (words * _PLACE[: len(words)]).sum(dtype=np.uint64))
     count = max(0, len(words) - n + 1)
     total = np.zeros(count, dtype=np.uint64)
     for i in range(n):
