@@ -185,8 +185,10 @@ def links(sets: DataFrame) -> DataFrame:
     centre = F.min(F.struct((F.col("n") - F.col("shared")) / F.col("n"), "set_key", "n", "shared"))
     centres = postings.groupBy("gram").agg(centre.alias("c"))
     centres = centres.select("gram", F.col("c.set_key").alias("a"), F.col("c.n").alias("n_a"), F.col("c.shared").alias("s_a"))
+    # Each set is first compared with its most central neighbour alone.
+    nearest = F.min(F.struct((F.col("n_a") - F.col("s_a")) / F.col("n_a"), "a"))["a"]
     stars = postings.join(centres, "gram").where("set_key <> a").where(fits("n", "n_a", "shared", "s_a"))
-    found = similar(stars.select("a", F.col("set_key").alias("b")).distinct(), sets).checkpoint()
+    found = similar(stars.groupBy(F.col("set_key").alias("b")).agg(nearest.alias("a")), sets).select("a", "b").checkpoint()
 
     groups = connected_components(found)
     grouped = postings.join(groups, F.col("set_key") == F.col("node"), "left").select(
