@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.plans.common import ship_package
 
 SLICE_ROWS = 512
+SLICE_BYTES = 4 << 20
 
 
 def to_arrow_type(name: str) -> pa.DataType:
@@ -44,10 +45,11 @@ def _batch(held: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples of Python values, a slice at a time."""
+    """The rows of Arrow batches as tuples of Python values, a slice of about SLICE_BYTES at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(at, SLICE_ROWS)
+        step = max(1, min(SLICE_ROWS, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes)))
+        for at in range(0, batch.num_rows, step):
+            part = batch.slice(at, step)
             yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 

@@ -26,7 +26,7 @@ from ledgerlens.llm.rows import map_rows
 SHARD_BYTES = 32 << 20
 BLOCK_TOKENS = 1 << 19
 CACHED_WORDS = 250_000
-BLOCKS = "shard long, start long, doc_ids binary, bounds binary, ids binary, width long"
+BLOCKS = "shard long, start long, n_tokens long, doc_ids binary, bounds binary, ids binary, width long"
 
 
 PLAIN = re.compile(rb"[a-z]+")
@@ -133,7 +133,7 @@ def write_corpus(documents: DataFrame, definition: str, end_id: int, path: str)
         missing = np.iinfo(np.int64).min
         doc_ids = np.array([missing if d is None else d for d, _ in held], dtype="<i8")
         ends = np.cumsum([len(ids) // width for _, ids in held])
-        return shard, start, doc_ids.tobytes(), elias_fano.encode(ends), b"".join(ids for _, ids in held), width
+        return shard, start, int(ends[-1]), doc_ids.tobytes(), elias_fano.encode(ends), b"".join(ids for _, ids in held), width
 
     coded = map_rows(given, encode, "shard long, doc_id long, ids binary, width long")
     ordered = coded.repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
@@ -146,12 +146,11 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it.
     """
     blocks = spark.read.parquet(path)
-    tokens = F.octet_length("ids") / F.col("width")
-    sizes = dict(blocks.groupBy("shard").agg(F.sum(tokens).cast("long")).collect())  # one row per shard
+    sizes = dict(blocks.groupBy("shard").agg(F.sum("n_tokens")).collect())  # one row per shard
     starts = dict(zip(sorted(sizes), accumulate((sizes[s] for s in sorted(sizes)), initial=0)))
 
     def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, start, doc_ids, bounds, ids, width in rows:
+        for shard, start, _, doc_ids, bounds, ids, width in rows:
             at = starts[shard] + start
             tokens = np.frombuffer(ids, dtype=f"<u{width}").astype("<u4")
             begin = 0
