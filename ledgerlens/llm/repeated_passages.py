@@ -27,7 +27,7 @@ from ledgerlens.llm.rows import map_rows
 from ledgerlens.llm.words import mix, prefix_hashes, span_hashes
 
 LENGTH = 200
-SEED = 48
+SEED = 32
 BLOCK = 1 << 19
 GROUP_RUNS = 20_000
 SORT_BYTES = 1 << 21
@@ -155,9 +155,11 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
     path = workspace.new_folder(given.sparkSession, "passage-runs")
     map_rows(given, cut, RUNS).write.parquet(path)
     runs = given.sparkSession.read.parquet(path)
-    one = F.min(F.struct("doc_id", "text_key", "start", "windows", "place")).alias("one")
-    kinds = runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times"), one)
-    whole = runs.join(kinds.where("times > 1").select("seed", "content"), ["seed", "content"], "left_semi").select(
+    one = F.min(F.struct("doc_id", "text_key", "start", F.col("windows").cast("short"), F.col("place").cast("short"))).alias("one")
+    kinds_path = workspace.new_folder(given.sparkSession, "passage-kinds")
+    runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times"), one).write.parquet(kinds_path)
+    kinds = given.sparkSession.read.parquet(kinds_path)
+    whole = runs.join(kinds.where("times > 1").select("content"), "content", "left_semi").select(
         "doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
     met = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
@@ -200,11 +202,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     Reads ``doc_id`` and ``text``. Strings are judged on the input; two rows that
     repeat (or have the same text) lose all their repeated bytes, overlapping
     repeats within one text included. NULL and empty texts are empty. A row
-    without ``doc_id`` is treated like the others.
+    without ``doc_id`` is treated like the others; 16 bits of a text's hash tell
+    different texts under one ``doc_id`` apart.
     """
     missing = -(2**63)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("doc_id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("text_key"), text.alias("text"))
     spans = repeated_spans(given, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = spans.select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
