@@ -155,14 +155,15 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
     path = workspace.new_folder(given.sparkSession, "passage-runs")
     map_rows(given, cut, RUNS).write.parquet(path)
     runs = given.sparkSession.read.parquet(path)
-    one = F.min(F.struct("doc_id", "text_key", "start", F.col("windows").cast("short"), F.col("place").cast("short"))).alias("one")
+    short = [F.col(c).cast("short").alias(c) for c in ("windows", "place")]
+    one = F.min(F.struct("doc_id", "text_key", "start", *short)).alias("one")
     kinds_path = workspace.new_folder(given.sparkSession, "passage-kinds")
     runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times"), one).write.parquet(kinds_path)
     kinds = given.sparkSession.read.parquet(kinds_path)
     whole = runs.join(kinds.where("times > 1").select("content"), "content", "left_semi").select(
         "doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
     )
-    met = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    met = kinds.select("seed").groupBy("seed").count().where("count > 1").withColumnRenamed("count", "kinds")
     unsure = kinds.join(met, "seed").select("seed", "kinds", (F.col("times") == 1).alias("single"), "one.*")
     wanted = unsure.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("seed", "start", "windows", "place", "single", "kinds")).alias("runs"))
     wanted = wanted.select("doc_id", "text_key", *(F.col(f"runs.{c}").cast("array<long>").alias(c) for c in ("seed", "start", "windows", "place", "single", "kinds")))
