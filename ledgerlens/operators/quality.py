@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.classifier import MAX_CLASSES
 
 
 def confusion_counts(rows: DataFrame, label_col: str, pred_col: str) -> DataFrame:
@@ -98,34 +97,27 @@ def one_vs_rest_auc(scored: DataFrame, label_col: str, probs_col: str) -> DataFr
     of (label, prob). Classes are the labels that appear in the arrays; a
     class missing from a row's array scores 0 for that row.
     """
-    classes = [
-        r[0]
-        for r in scored.select(F.explode(F.col(probs_col)["label"]).alias("c"))
-        .where(F.col("c").isNotNull())
-        .distinct()
-        .limit(MAX_CLASSES + 1)
-        .collect()
-    ]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    spark = scored.sparkSession
-    if not classes:
-        return spark.createDataFrame([], "class_name string, positives bigint, negatives bigint, auc double")
+    entries = F.filter(F.col(probs_col), lambda p: p["label"].isNotNull())
+    labels = F.array_distinct(F.transform(entries, lambda p: p["label"]))
 
     def class_score(c: Column) -> Column:
         matches = F.filter(F.col(probs_col), lambda p: p["label"] == c)
-        return F.struct(
-            c.alias("c"), F.coalesce(F.array_max(F.transform(matches, lambda p: p["prob"])), F.lit(0.0)).alias("s")
-        )
-
-    per_class = scored.select(
-        F.col(label_col).alias("label"),
-        F.explode(F.transform(F.array(*[F.lit(c) for c in classes]), class_score)).alias("cs"),
-    ).select(F.col("cs.c").alias("class_name"), F.col("cs.s").alias("score"), (F.col("label") == F.col("cs.c")).alias("pos"))
-    grid = per_class.groupBy("class_name", "score").agg(
-        F.count_if(F.coalesce(F.col("pos"), F.lit(False))).alias("pos"),
-        F.count_if(~F.coalesce(F.col("pos"), F.lit(False))).alias("neg"),
+        return F.struct(c.alias("c"), F.coalesce(F.array_max(F.transform(matches, lambda p: p["prob"])), F.lit(0.0)).alias("s"))
+
+    listed = scored.select(F.col(label_col).alias("label"), F.explode(F.transform(labels, class_score)).alias("cs"))
+    positive = F.coalesce(F.col("label") == F.col("cs.c"), F.lit(False))
+    seen = listed.groupBy(F.col("cs.c").alias("class_name"), F.col("cs.s").alias("score")).agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
+    )
+    # Rows whose array lacks a class score 0 for it; their number follows from the totals.
+    rows = scored.count()
+    actual = scored.groupBy(F.col(label_col).alias("class_name")).agg(F.count(F.lit(1)).alias("actual"))
+    absent = (
+        seen.groupBy("class_name").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).join(actual, "class_name", "left")
+        .withColumn("actual", F.coalesce("actual", F.lit(0)))
+        .select("class_name", F.lit(0.0).alias("score"), (F.col("actual") - F.col("p")).alias("pos"), (F.lit(rows) - F.col("actual") - F.col("n")).alias("neg"))
     )
+    grid = seen.unionByName(absent.where("pos + neg > 0")).groupBy("class_name", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     ranked = running_total_before(grid, "class_name", "score", "neg", "neg_below")
     auc = ranked.groupBy("class_name").agg(
         F.sum("pos").cast("bigint").alias("positives"),

@@ -9,11 +9,11 @@ that it is stable under task retries, and the single lookup row of that key is
 replicated ``splits`` times. Keys that are not hot get salt 0 and join as usual.
 
 Hot keys come from exact per-key counts that the caller already has (the
-distinct step that produced the lookup side). Only the hot keys travel to the
-driver and back as a broadcast, and only after their number is checked against
-``max_hot_keys``; beyond that bound the join falls back to adaptive skew-join
-splitting. A lookup side whose counted size bound is small is broadcast
-instead, which needs no salting at all.
+distinct step that produced the lookup side). They stay a DataFrame, whatever
+their number: it is broadcast when its measured size allows, and otherwise
+joined like any table, where adaptive execution splits the skewed side. A
+lookup side whose counted size bound is small is broadcast instead, which needs
+no salting at all.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SPLIT = 500_000
-DEFAULT_MAX_HOT_KEYS = 10_000
 # A lookup side is broadcast when its size bound is under this limit: the
 # measured bytes of its keys plus (number of keys) x (bound for the rest of a
 # row); the default bound covers a 768-double vector and row overhead.
@@ -30,15 +29,17 @@ DEFAULT_LOOKUP_ROW_BYTES = 768 * 8 + 64
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def hot_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_split: int, max_hot_keys: int):
-    """Keys with more than ``rows_per_split`` rows and their number of splits, or None if too many."""
-    hot = key_counts.where(F.col(count_col) > rows_per_split).select(
+def hot_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_split: int) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows and their number of splits."""
+    return key_counts.where(F.col(count_col) > rows_per_split).select(
         key, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("__splits")
     )
-    found = hot.limit(max_hot_keys + 1).collect()
-    if len(found) > max_hot_keys:
-        return None
-    return found
+
+
+def table_bytes(keys: DataFrame, key: str, row_bytes: int) -> int:
+    """Measured bytes of the key column plus ``row_bytes`` for the rest of each row."""
+    size = keys.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length(key)), F.lit(0)).alias("key_bytes")).first()
+    return size["key_bytes"] + size["n"] * row_bytes
 
 
 def salted_lookup_join(
@@ -49,7 +50,6 @@ def salted_lookup_join(
     count_col: str = "rows",
     how: str = "inner",
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     lookup_row_bytes: int = DEFAULT_LOOKUP_ROW_BYTES,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
@@ -61,16 +61,14 @@ def salted_lookup_join(
     lookup is broadcast and no side is shuffled; otherwise the join is a
     shuffle join with hot keys salted.
     """
-    size = key_counts.agg(
-        F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum(F.octet_length(key)), F.lit(0)).alias("key_bytes")
-    ).first()
-    if size["key_bytes"] + size["keys"] * lookup_row_bytes <= broadcast_limit_bytes:
+    if table_bytes(key_counts, key, lookup_row_bytes) <= broadcast_limit_bytes:
         return rows.join(F.broadcast(lookup), on=key, how=how)
-    found = hot_keys(key_counts, key, count_col, rows_per_split, max_hot_keys)
-    if not found:
+    hot = hot_keys(key_counts, key, count_col, rows_per_split)
+    hot_bytes = table_bytes(hot, key, 64)
+    if not hot_bytes:
         return rows.join(lookup, on=key, how=how)
-    spark = rows.sparkSession
-    hot = F.broadcast(spark.createDataFrame(found, schema=f"{key} string, __splits int"))
+    if hot_bytes <= broadcast_limit_bytes:
+        hot = F.broadcast(hot)
     splits = F.coalesce(F.col("__splits"), F.lit(1))
     row_cols = [F.col(c) for c in rows.columns]
     salted_rows = rows.join(hot, on=key, how="left").withColumn(

@@ -116,16 +116,22 @@ def _vectors(descs: DataFrame, dim: int, store: DescriptionVectors | None) -> Da
 
 
 def train_model(
-    rows: DataFrame, dim: int = EMBEDDING_DIM, store: DescriptionVectors | None = None
+    rows: DataFrame,
+    dim: int = EMBEDDING_DIM,
+    store: DescriptionVectors | None = None,
+    max_classes: int = clf.MAX_CLASSES,
 ) -> tuple[clf.TrainedModel, DataFrame]:
-    """Fit the balanced classifier on the non-holdout ``rows``; return it and its class weights."""
+    """Fit the balanced classifier on the non-holdout ``rows``; return it and its class weights.
+
+    ``max_classes`` bounds the model's size on the driver: classes x ``dim`` doubles.
+    """
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
     k = weights.count()
     if k < 2:
         raise clf.TrainingRejected(f"at least two classes are required, found {k}")
-    if k > clf.MAX_CLASSES:
-        raise clf.TrainingRejected(f"{k} classes exceed the supported {clf.MAX_CLASSES}")
+    if k > max_classes:
+        raise clf.TrainingRejected(f"{k} classes exceed max_classes={max_classes}")
     weighted = clf.weighted_training_rows(learn, weights, DESC)
     vecs = _vectors(weighted.select(DESC).distinct(), dim, store)
     train = weighted.join(vecs, on=DESC).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,13 +8,16 @@ grouping key, no Python.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.categories import PREDICTED, category_source, final_category
 from ledgerlens.plans.common import prepare_session
 from ledgerlens.schemas import REPORT_COLUMNS
-from ledgerlens.sources.tables import ANALYTICS, TAXONOMY, read_table
+from ledgerlens.sources import catalog
+from ledgerlens.sources.tables import ANALYTICS, RAW, TAXONOMY, read_table, table_path
 
 REPORTING_VIEW_NAME = "reporting_view_final"
 REVIEW_THRESHOLD = 0.6
@@ -121,10 +124,14 @@ def report_rows(analytics: DataFrame) -> DataFrame:
     )
 
 
-def publish_view(analytics: DataFrame, name: str = REPORTING_VIEW_NAME) -> DataFrame:
-    """Create or replace the named reporting view and return it."""
-    report_rows(analytics).createOrReplaceTempView(name)
-    return analytics.sparkSession.table(name)
+def publish_view(spark: SparkSession, analytics_path: str, name: str = REPORTING_VIEW_NAME) -> DataFrame:
+    """Create or replace the named reporting view over the analytics table stored at a path, and return it.
+
+    The view is kept as SQL text, so every read finds the table's present files.
+    """
+    source = f"parquet.`{analytics_path}`"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {REPORTING_VIEW_SQL.replace('transaction_analytics', source)}")
+    return spark.table(name)
 
 
 def review_rows(report: DataFrame, threshold: float) -> DataFrame:
@@ -145,7 +152,20 @@ def category_source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published nine-column reporting view."""
-    return publish_view(_analytics(spark, tables_dir)).select(*REPORT_COLUMNS)
+    prepare_session(spark)
+    return publish_view(spark, table_path(tables_dir, ANALYTICS)).select(*REPORT_COLUMNS)
+
+
+def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up a new namespace, insert the given rows, set it up again and describe what it holds."""
+    prepare_session(spark)
+    database = f"ledger_{uuid.uuid4().hex[:12]}"
+    catalog.setup_namespace(spark, database, REPORTING_VIEW_SQL)
+    for name in (RAW, ANALYTICS):
+        target = spark.table(f"`{database}`.{name}")
+        read_table(spark, tables_dir, name).select(*target.columns).write.insertInto(f"`{database}`.{name}")
+    catalog.setup_namespace(spark, database, REPORTING_VIEW_SQL)
+    return catalog.describe_namespace(spark, database)
 
 
 def review_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

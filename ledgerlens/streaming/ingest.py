@@ -6,8 +6,9 @@ FAILFAST on a malformed record), one file per micro-batch in arrival order.
 ``foreachBatch`` hands each batch to a handler:
 
 - ``append_to_raw`` writes the batch to the raw history as load
-  ``stream-<batch id>``; a replayed batch rewrites the same load, so a file is
-  never appended twice;
+  ``stream-<stream id>-<batch id>``; a replayed batch rewrites the same load, so
+  a file is never appended twice, and streams with checkpoints of their own
+  never touch each other's loads;
 - ``load_into_analytics`` also inserts the batch's unseen ids into analytics
   (first arrival wins, since later files find the id already present),
   optionally with vectors and predictions filled in.
@@ -21,12 +22,14 @@ processes what has arrived and stops, which suits scheduled runs.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens import workspace
 from ledgerlens.plans.common import RUN_TS
 from ledgerlens.plans.loading import load_new_rows
 from ledgerlens.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -34,7 +37,8 @@ from ledgerlens.sources.landing import CSV_OPTIONS
 from ledgerlens.sources.raw_history import RawHistory
 from ledgerlens.sources.table_store import PartitionedTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+# Gets a micro-batch and the load id that belongs to it alone.
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,13 +51,22 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     return stream.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Structured Streaming keeps in a checkpoint for as long as the stream lives."""
+    return json.loads(workspace.read_text(spark, f"{checkpoint_dir}/metadata"))["id"]
+
+
 def run_available(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, handler: BatchHandler, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Process every file that has arrived and is not yet committed, then stop."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, f"stream-{stream_id(spark, checkpoint_dir)}-{batch_id:010d}")
+
     query = (
         landing_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(handler)
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -63,10 +76,10 @@ def run_available(
 
 
 def append_to_raw(history: RawHistory) -> BatchHandler:
-    """Handler: append the batch to the raw history (idempotent per batch id)."""
+    """Handler: append the batch to the raw history (idempotent per load id)."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        history.write_load(batch, f"stream-{batch_id:010d}")
+    def handle(batch: DataFrame, load_id: str) -> None:
+        history.write_load(batch, load_id)
 
     return handle
 
@@ -82,9 +95,9 @@ def load_into_analytics(
     A replayed batch finds its ids already inserted and inserts nothing twice.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        history.write_load(batch, f"stream-{batch_id:010d}")
-        rows = history.spark.read.schema(RAW_SCHEMA).parquet(f"{history.path}/load_id=stream-{batch_id:010d}")
+    def handle(batch: DataFrame, load_id: str) -> None:
+        history.write_load(batch, load_id)
+        rows = history.spark.read.schema(RAW_SCHEMA).parquet(f"{history.path}/load_id={load_id}")
         load_new_rows(rows, table, run_ts, dedupe=True, enrich=enrich)
 
     return handle

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import external_embedding as ext
 from ledgerlens.operators.embedding import embed_descriptions, embed_rows
-from ledgerlens.operators.skew import salted_lookup_join
+from ledgerlens.operators.skew import hot_keys, salted_lookup_join
 
 
 def brute_force(text, dim=768):
@@ -151,3 +151,12 @@ def test_service_query_equals_builtin_embedding(spark, small_dir):
     service = enrichment.embed_external_batched(spark, small_dir).select("transaction_id", "text_embedding")
     builtin = enrichment.embed_text(spark, small_dir).select("transaction_id", "text_embedding")
     assert rows(service) == rows(builtin)
+
+
+def test_many_hot_keys_are_all_split(spark):
+    counts = spark.range(12_000).selectExpr("concat('k', id) AS normalized_desc", "2L AS rows")
+    rows = counts.select("normalized_desc", F.explode(F.sequence(F.lit(1), F.lit(2))).alias("i"))
+    lookup = counts.select("normalized_desc", F.lit(1).alias("v"))
+    out = salted_lookup_join(rows, lookup, "normalized_desc", counts, rows_per_split=1, broadcast_limit_bytes=0)
+    assert out.count() == 24_000
+    assert hot_keys(counts, "normalized_desc", "rows", 1).where("__splits = 2").count() == 12_000

@@ -62,3 +62,12 @@ def test_metrics_agree_with_mllib_evaluator(spark):
         for metric, col in [("precisionByLabel", "precision"), ("recallByLabel", "recall"), ("fMeasureByLabel", "f1")]:
             ev = MulticlassClassificationEvaluator(metricName=metric, metricLabel=float(k))
             assert ours[str(k)][col] == pytest.approx(ev.evaluate(df))
+
+
+def test_auc_takes_any_number_of_classes(spark):
+    rows = spark.range(1500).selectExpr(
+        "concat('c', id) AS label", "array(named_struct('label', concat('c', id), 'prob', 0.9D)) AS probs"
+    )
+    found = quality.one_vs_rest_auc(rows, "label", "probs")
+    assert found.where("class_name IS NOT NULL").count() == 1500
+    assert found.where("auc <> 1.0 OR negatives = 0").count() == 0
