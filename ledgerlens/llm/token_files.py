@@ -25,12 +25,16 @@ from ledgerlens.llm.rows import map_rows
 
 SHARD_BYTES = 32 << 20
 BLOCK_TOKENS = 1 << 19
+ROW_GROUP_BYTES = 8 << 20
 CACHED_WORDS = 250_000
 BLOCKS = "shard long, start long, n_tokens long, doc_ids binary, bounds binary, ids binary, width long"
 
 
-PLAIN = re.compile(rb"[a-z]+")
+# Words of lower-case Latin letters, which the tokenizer neither changes nor splits.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 CLOSING_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?!\S)")
+# Byte-level vocabularies write a byte that has no visible character as the next free one from 256 on.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 COMBINING = re.compile(rb"[\xcc\xcd]")
 
 
@@ -65,7 +69,7 @@ class WordEncoder:
         new = set().union(*split).difference(self.known)
         plain = [word for word in new if PLAIN.fullmatch(word)]
         for word in plain:  # nothing to normalise or to split
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(HIDDEN_BYTES))]
             self.known[word] = np.array(ids, dtype=kind).tobytes()
         rest = list(new.difference(plain))
         for at in range(0, len(rest), 4096):
@@ -137,7 +141,7 @@ def write_corpus(documents: DataFrame, definition: str, end_id: int, path: str)
 
     coded = map_rows(given, encode, "shard long, doc_id long, ids binary, width long")
     ordered = coded.repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
-    map_rows(ordered, pack, BLOCKS).write.parquet(path)
+    map_rows(ordered, pack, BLOCKS).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
