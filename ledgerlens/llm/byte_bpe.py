@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,12 @@ from ledgerlens.llm.rows import map_rows
 
 # The split pattern that belongs to the published rank files.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same pattern with its classes spelled out for Latin texts, where the standard library matches it faster.
+LATIN_TEXT = re.compile(r"[\t-\r -~\xa0-\u024f]*")
+LATIN_SPLIT = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-\u024f]+| ?[0-9²³¹¼½¾]+"
+    r"| ?[^\sA-Za-zªµºÀ-ÖØ-öø-\u024f0-9²³¹¼½¾]+|\s+(?!\S)|\s+"
+)
 CACHED_PIECES = 400_000
 
 
@@ -37,30 +46,36 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        ends: dict[bytes, set[int]] = {}
-        for token in ranks:
-            ends.setdefault(token[-3:], set()).add(len(token))
-        #: Lengths of the tokens that end in the same (up to) three bytes, longest first.
-        self.lengths = {end: tuple(sorted(sizes, reverse=True)) for end, sizes in ends.items()}
-        self._follows: dict[tuple[int, int], bool] = {}
+        #: Finds every token in a string whose characters stand for bytes; of those that end together, the longest first.
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.finder.make_automaton()
+        self.longest = max(map(len, ranks))
+        #: What ``may_follow`` has found so far.
+        self.follows: dict[int, bool] = {}
 
     def merged(self, data: bytes) -> list[bytes]:
         """Plain BPE of a short string: join the adjacent parts of least rank until none joins."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            joined = [(self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(joined)
-            if rank > len(self.ranks):
-                break
+        parts, rank = [data[i : i + 1] for i in range(len(data))], self.ranks.get
+        none = len(self.ranks) + 1
+        joined = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joined and (least := min(joined)) < none:
+            i = joined.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(joined):
+                joined[i] = rank(parts[i] + parts[i + 1], none)
         return parts
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether ``token`` may come right after ``before`` (-1: at the start)."""
-        allowed = self._follows.get((before, token))
+        allowed = self.follows.get(before << 32 | token)
         if allowed is None:
             parts = [self.tokens[t] for t in (before, token) if t >= 0]
-            self._follows[before, token] = allowed = self.merged(b"".join(parts)) == parts
+            self.follows[before << 32 | token] = allowed = self.merged(b"".join(parts)) == parts
         return allowed
 
 
@@ -74,16 +89,23 @@ class PrefixTable:
     def append(self, more: bytes) -> None:
         """Extend the string; the entries of its old prefixes stay."""
         last, begin = self.last, len(self.data)
-        self.data = data = self.data + more
-        rank, lengths, may_follow = self.vocabulary.ranks.get, self.vocabulary.lengths.get, self.vocabulary.may_follow
-        for end in range(begin + 1, len(data) + 1):
-            for size in (*lengths(data[end - 3 : end], ()), 2, 1) if end > 2 else range(end, 0, -1):
-                token = rank(data[end - size : end]) if size <= end else None
-                if token is not None and may_follow(last[end - size], token):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError("the ranks lack a single byte")
+        self.data += more
+        known, may_follow = self.vocabulary.follows.get, self.vocabulary.may_follow
+        # Tokens that end in the new bytes may begin in the old ones.
+        start = max(0, begin - self.vocabulary.longest + 1)
+        place = begin - start
+        for at, (token, size) in self.vocabulary.finder.iter(self.data[start:].decode("latin-1")):
+            if at != place:
+                if at < place:
+                    continue
+                break
+            before = last[start + at + 1 - size]
+            allowed = known(before << 32 | token)
+            if allowed or allowed is None and may_follow(before, token):
+                last.append(token)
+                place += 1
+        if len(last) <= len(self.data):
+            raise ValueError("the ranks lack a single byte")
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of data[start:end]; prefixes up to ``start`` are kept."""
@@ -114,12 +136,13 @@ class Encoder(dict):
         ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
         if len(self) >= CACHED_PIECES:
             self.clear()
-        self[piece] = packed = np.array(ids, dtype="<u4").tobytes()
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, each match of the split pattern encoded separately."""
-        return b"".join([self[m] for m in SPLIT.findall(text)])
+        split = LATIN_SPLIT if LATIN_TEXT.fullmatch(text) else SPLIT
+        return b"".join([self[m] for m in split.findall(text)])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
