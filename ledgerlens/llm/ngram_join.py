@@ -38,6 +38,7 @@ MIN_PERCENT = 80
 CHUNK_ENTRIES = 1 << 19
 CHUNK_DOCUMENTS = 1 << 16
 BLOCK_BYTES = 8 << 20
+PARITY_WORDS = 8
 HEADER = -1
 ENTRIES = "block long, chunk long, grams binary, places binary, ranks binary"
 
@@ -64,11 +65,20 @@ def unpack48(data: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+def parities(grams: np.ndarray) -> list[int]:
+    """For each of 512 classes of n-grams, a bit that says whether the set has an odd number of them.
+
+    Two sets differ in at least as many n-grams as these bits do.
+    """
+    odd = np.bincount(grams % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8").tolist()
+
+
 def profiles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``set_key`` and ``grams`` of every row of ``documents``.
+    """``doc_id``, ``n`` (set size), ``set_key``, ``grams`` and ``parity`` of every row of ``documents``.
 
-    ``grams`` holds the n-grams found in other rows too, rarest first, and is
-    NULL where they are too few for any link.
+    ``grams`` holds the n-grams found in other rows too, rarest first, and
+    ``parity`` their parities; both are NULL where they are too few for any link.
     """
     given = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     blocks = int((given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
@@ -149,11 +159,13 @@ def profiles(documents: DataFrame) -> DataFrame:
             for i in range(len(ids)):
                 n, begin, end = int(sizes[i]), found[i], found[i + 1]
                 linkable = n > 0 and 100 * (end - begin) >= MIN_PERCENT * n
-                yield int(ids[i]) if named[i] else None, n, int(keys[i]), gram[begin:end].tolist() if linkable else None
+                own = gram[begin:end]
+                found_here = (own.tolist(), parities(own)) if linkable else (None, None)
+                yield int(ids[i]) if named[i] else None, n, int(keys[i]), *found_here
 
     entries = map_rows(given, cut, ENTRIES).repartition(blocks, "block").sortWithinPartitions("block")
     entries = map_rows(entries, shared, ENTRIES).repartition(blocks, "chunk").sortWithinPartitions("chunk")
-    return map_rows(entries, gather, "doc_id long, n long, set_key long, grams array<long>")
+    return map_rows(entries, gather, "doc_id long, n long, set_key long, grams array<long>, parity array<long>")
 
 
 def overlap_reaches(overlap: Column, n: Column, m: Column) -> Column:
@@ -170,7 +182,7 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def links(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all linked sets; ``sets`` has one row per ``set_key`` with ``n`` and ``grams``."""
+    """``node`` and ``component`` of all linked sets; ``sets`` has one row per ``set_key`` with ``n``, ``grams`` and ``parity``."""
     shared = F.size("grams")
     # A linked pair has one of the first n - t + 1 n-grams in common, where t is the least overlap; unshared ones come first.
     least = F.ceil(F.col("n") * MIN_PERCENT / 100)
@@ -197,11 +209,16 @@ def links(sets: DataFrame) -> DataFrame:
     # In each list, members outside its largest group are paired with all members of other groups.
     sizes = grouped.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("gram").agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"))
-    open_lists = grouped.join(largest.where("groups > 1").drop("groups"), "gram").checkpoint()
+    open_lists = grouped.join(largest.where("groups > 1").drop("groups"), "gram")
+    open_lists = open_lists.join(sets.select("set_key", "parity"), "set_key").checkpoint()
     outside = open_lists.where("component <> largest").select(
-        "gram", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("s_a"), F.col("component").alias("c_a")
+        "gram", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("s_a"),
+        F.col("component").alias("c_a"), F.col("parity").alias("p_a"),
     )
-    rest = outside.join(open_lists, "gram").where("component <> c_a").where(fits("n", "n_a", "shared", "s_a"))
+    # The bits in which two sets differ bound their overlap, so that most pairs end here without being written.
+    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("p_a")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    close = overlap_reaches((F.col("shared") + F.col("s_a") - apart) / 2, F.col("n"), F.col("n_a"))
+    rest = outside.join(open_lists, "gram").where("component <> c_a").where(fits("n", "n_a", "shared", "s_a")).where(close)
     rest = rest.select(F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct()
     return connected_components(found.unionByName(similar(rest, sets)))
 
@@ -218,7 +235,7 @@ def similarity_components(documents: DataFrame) -> DataFrame:
     path = workspace.new_folder(spark, "ngram-profiles")
     profiles(documents).write.parquet(path)
     rows = spark.read.parquet(path)
-    sets = rows.where("grams IS NOT NULL").groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+    sets = rows.where("grams IS NOT NULL").groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"), F.first("parity").alias("parity"))
     found = links(sets.checkpoint())
     ids = rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key")
     own = ids.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
