@@ -158,6 +158,18 @@ class GuardFailed(RuntimeError):
     """Pending rows and staged vectors do not match one to one."""
 
 
+def require_same_keys(pending: DataFrame, staged: DataFrame, keys: list[str]) -> None:
+    """Raise GuardFailed unless ``staged`` holds each key of ``pending`` once and no other key."""
+
+    def digest(rows: DataFrame) -> tuple:
+        spread = F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))
+        return tuple(rows.agg(F.count(F.lit(1)), spread).first())
+
+    expected, got = digest(pending), digest(staged)
+    if expected != got:
+        raise GuardFailed(f"{expected[0]} pending rows and {got[0]} staged rows do not match by {', '.join(keys)}")
+
+
 def embedding_guard(analytics: DataFrame, staged: DataFrame) -> DataFrame:
     """One row: pending_rows, matched_rows, staged_rows and status (skip, ok or mismatch)."""
     pending = analytics.where(awaiting_vector()).select(ID)
@@ -265,10 +277,8 @@ def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM, store:
         )
         path = write_vector_stage(table, staged)
         # Every staged row carries a vector (the fallback guarantees it), so the
-        # guard compares row counts, which Parquet answers from file footers.
-        expected, got = keys.count(), table.spark.read.parquet(path).count()
-        if expected != got:
-            raise GuardFailed(f"{expected} pending rows but {got} vectors")
+        # guard reads the keys alone.
+        require_same_keys(keys, table.spark.read.parquet(path), [ID, DESC])
     finally:
         keys.unpersist()
     _apply_vector_stage(table, path, [ID, DESC], only_pending=True)

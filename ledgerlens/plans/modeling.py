@@ -28,10 +28,10 @@ from ledgerlens.plans.common import prepare_session
 from ledgerlens.functions.vectors import with_zero_fallback
 from ledgerlens.plans.enrichment import (
     MIN_TRAINING_ROWS,
-    GuardFailed,
     awaiting_category,
     awaiting_vector,
     replay_vector_stages,
+    require_same_keys,
     write_vector_stage,
 )
 from ledgerlens.plans.loading import copy_analytics
@@ -291,9 +291,7 @@ def embed_and_predict(
             "confidence",
         )
         path = write_vector_stage(table, scored)
-        expected, got = keys.count(), table.spark.read.parquet(path).count()
-        if expected != got:
-            raise GuardFailed(f"{expected} pending rows but {got} staged results")
+        require_same_keys(keys, table.spark.read.parquet(path), [ID, DESC])
     finally:
         keys.unpersist()
     keyed_update(
@@ -479,9 +477,5 @@ def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled_rows(_analytics(spark, tables_dir))
     model, history = train_perceptron(rows)
     model.save(model_path(spark, "early-stopping"))
-    best = min(h["holdout_log_loss"] for h in history)
-    out = [
-        (h["round"], h["iterations"], h["holdout_log_loss"], h["improved"], h["holdout_log_loss"] == best)
-        for h in history
-    ]
+    out = [(h["round"], h["iterations"], h["holdout_log_loss"], h["improved"], h["kept"]) for h in history]
     return spark.createDataFrame(out, "round int, iterations int, holdout_log_loss double, improved boolean, kept boolean")
