@@ -152,19 +152,22 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
             for start, windows, place, seed, content in runs_of(text or b"", length):
                 yield doc_id, text_key, start, windows, place, seed, content
 
-    path = workspace.new_folder(given.sparkSession, "passage-runs")
-    map_rows(given, cut, RUNS).write.parquet(path)
-    runs = given.sparkSession.read.parquet(path)
-    short = [F.col(c).cast("short").alias(c) for c in ("windows", "place")]
-    one = F.min(F.struct("doc_id", "text_key", "start", *short)).alias("one")
-    kinds_path = workspace.new_folder(given.sparkSession, "passage-kinds")
-    runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times"), one).write.parquet(kinds_path)
-    kinds = given.sparkSession.read.parquet(kinds_path)
-    whole = runs.join(kinds.where("times > 1").select("content"), "content", "left_semi").select(
-        "doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
-    )
-    met = kinds.select("seed").groupBy("seed").count().where("count > 1").withColumnRenamed("count", "kinds")
-    unsure = kinds.join(met, "seed").select("seed", "kinds", (F.col("times") == 1).alias("single"), "one.*")
+    spark = given.sparkSession
+    runs_path, kinds_path, found_path = (workspace.new_folder(spark, f"passage-{name}") for name in ("runs", "kinds", "repeats"))
+    map_rows(given, cut, RUNS).write.parquet(runs_path)
+    runs = spark.read.parquet(runs_path)
+    # Equal runs are one kind. A kind matters when it occurs twice, or when another kind has its minimiser.
+    runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times")).write.parquet(kinds_path)
+    kinds = spark.read.parquet(kinds_path)
+    met = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    used = kinds.join(met, "seed", "left").where("times > 1 OR kinds > 1").select("content", "times", "kinds")
+    runs.join(used, "content").write.parquet(found_path)
+    workspace.remove_own(spark, runs_path)
+    workspace.remove_own(spark, kinds_path)
+    found = spark.read.parquet(found_path)
+    whole = found.where("times > 1").select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    one = F.min(F.struct("doc_id", "text_key", "start", "windows", "place", "times", "kinds")).alias("one")
+    unsure = found.where("kinds > 1").groupBy("seed", "content").agg(one).select("seed", "one.*").withColumn("single", F.col("times") == 1)
     wanted = unsure.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("seed", "start", "windows", "place", "single", "kinds")).alias("runs"))
     wanted = wanted.select("doc_id", "text_key", *(F.col(f"runs.{c}").cast("array<long>").alias(c) for c in ("seed", "start", "windows", "place", "single", "kinds")))
 
@@ -208,7 +211,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     missing = -(2**63)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("doc_id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("text_key"), text.alias("text"))
+    # Neither key can be NULL, so both joins on them deal out the texts alike and share one shuffle.
+    text_key = F.xxhash64(text).bitwiseAND(F.lit((1 << 16) - 1))
+    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("doc_id"), text_key.alias("text_key"), text.alias("text"))
     spans = repeated_spans(given, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = spans.select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
