@@ -24,7 +24,7 @@ from ledgerlens.llm import elias_fano
 from ledgerlens.llm.rows import map_rows
 
 SHARD_BYTES = 32 << 20
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 15  # Parquet looks at the size of a page after 100 rows only
 ROW_GROUP_BYTES = 8 << 20
 CACHED_WORDS = 250_000
 BLOCKS = "shard long, start long, n_tokens long, doc_ids binary, bounds binary, ids binary, width long"
