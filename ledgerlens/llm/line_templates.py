@@ -56,8 +56,8 @@ def lines_of(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def recurs(tree: TemplateTree) -> Column:
-    """Enough different documents, and not mainly copies of a few."""
-    return (F.col("families") >= tree.min_documents) & (2 * F.col("families") >= F.col("documents"))
+    """Enough different documents, however often one of them was copied."""
+    return F.col("families") >= tree.min_documents
 
 
 def recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:

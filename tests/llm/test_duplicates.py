@@ -96,6 +96,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert found[200]["text"] is None and found[201]["text"] == "" and found[201]["n_dropped"] == 0
 
 
+def kept_lines(spark, texts) -> list[list[str]]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"].split("\n") for r in line_templates.drop_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def own_words(number: int, n: int = 12) -> str:
+    some = random.Random(number)
+    return " ".join("".join(some.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+
+
+def test_copies_do_not_shield_a_recurring_line(spark):
+    footer = "Read more about this on our pages"
+    texts = [own_words(i) + "\n" + footer for i in range(30)] + [own_words(99) + "\n" + footer] * 90
+    assert kept_lines(spark, texts) == [[own_words(i if i < 30 else 99)] for i in range(120)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
