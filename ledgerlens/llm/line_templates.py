@@ -22,53 +22,77 @@ from ledgerlens import workspace
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A template recurs from ``min_documents`` different documents on.
+    """A line or template recurs from ``min_documents`` different documents on.
 
     ``min_share`` is the share of a line's tokens that must fit its leaf's
     template. Lines of fewer than ``min_tokens`` tokens are never dropped: they
-    are too short to tell a template from an ordinary sentence.
+    are too short to tell a template from an ordinary sentence. ``own_share`` is the share of its characters that a document must
+    have in lines of its own to differ from a near copy.
     """
 
     leading_tokens: int = 3
     min_tokens: int = 4
     min_documents: int = 5
     min_share: float = 0.6
+    own_share: float = 0.15
 
 
 def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def lines_of(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per different line of a document: its key, ``leaf``, the document's ``family`` and token hashes.
+def lines_of(documents: DataFrame) -> DataFrame:
+    """The different lines of every document that are not blank, with the key of the whole ``text``."""
+    split = documents.select(F.xxhash64("text").alias("text"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    return split.where(F.col("line").rlike(r"\S"))
 
-    ``family`` is the least line key of the document, which copies and most near copies share.
-    """
-    split = documents.select(F.array_distinct(F.split("text", "\n")).alias("lines"))
-    family = F.array_min(F.transform("lines", line_key))
-    line = split.select(family.alias("family"), F.explode("lines").alias("line"))
-    tokens = line.select("family", line_key(F.col("line")).alias("line"), F.split(F.trim("line"), " ").alias("tokens"))
-    tokens = tokens.where(F.size("tokens") >= tree.min_tokens)
+
+def with_leaf(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``text``, ``line`` (its key), ``chars``, ``tokens`` and ``leaf``, which is NULL for lines too short for a template."""
+    tokens = lines.select("text", line_key(F.col("line")).alias("line"), F.length("line").alias("chars"), F.split(F.trim("line"), " ").alias("tokens"))
     leading = F.transform(
         F.slice("tokens", 1, tree.leading_tokens), lambda token: F.when(token.rlike("[0-9]"), "").otherwise(token)
     )
-    return tokens.select("family", "line", F.xxhash64(F.size("tokens"), leading).alias("leaf"), "tokens")
+    return tokens.withColumn("leaf", F.when(F.size("tokens") >= tree.min_tokens, F.xxhash64(F.size("tokens"), leading)))
+
 
+def with_family(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``family``, ``leaf`` and ``line`` of every line of every different text.
 
-def recurs(tree: TemplateTree) -> Column:
-    """Enough different documents, however often one of them was copied."""
-    return F.col("families") >= tree.min_documents
+    The family is the least key among the lines that are about as rare as the
+    rarest ``own_share`` of the text. Copies and near copies have these lines in
+    common; unrelated documents do not, however many recurring lines they share.
+    """
+    shared = lines.groupBy("line").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").checkpoint()
+    counted = lines.join(shared, "line", "left").select(
+        "text", F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), F.col("chars").cast("long").alias("chars"), "line", "leaf").alias("one")
+    )
+    texts = counted.groupBy("text").agg(F.array_sort(F.collect_list("one")).alias("lines"), F.sum("one.chars").alias("chars"))
+    none = F.struct(F.lit(0).cast("long").alias("chars"), F.lit(0).cast("long").alias("texts"))
+    rare = F.aggregate(
+        "lines",
+        none,
+        lambda seen, one: F.struct(
+            (seen["chars"] + one["chars"]).alias("chars"),
+            F.when(seen["chars"] < tree.own_share * F.col("chars"), one["texts"]).otherwise(seen["texts"]).alias("texts"),
+        ),
+    )["texts"]
+    texts = texts.select("lines", rare.alias("rare"))
+    own = F.filter("lines", lambda one: (2 * one["texts"] >= F.col("rare")) & (one["texts"] < 2 * F.col("rare")))
+    families = texts.select(F.array_min(F.transform(own, lambda one: one["line"])).alias("family"), F.explode("lines").alias("one"))
+    return families.select("family", "one.leaf", "one.line")
 
 
 def recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """The keys (``line``) of all lines to drop."""
-    lines = lines_of(documents, tree)
-    per_family = lines.groupBy("leaf", "line", "family").agg(F.count(F.lit(1)).alias("documents"))
-    counts = per_family.groupBy("leaf", "line").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("families"))
-    counts = counts.checkpoint()
+    lines = with_leaf(lines_of(documents), tree)
+    different = lines.groupBy("text", "line").agg(F.first("chars").alias("chars"), F.first("leaf").alias("leaf")).checkpoint()
+    found = with_family(different, tree).distinct().checkpoint()
+    counts = found.where("leaf IS NOT NULL").groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("families"))
+    recurs = F.col("families") >= tree.min_documents
     # Leaves with several lines that together may recur; a single line is its own template.
     leaves = counts.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("families").alias("families"))
-    leaves = leaves.where((F.col("lines") > 1) & (F.col("families") >= tree.min_documents)).select("leaf")
+    leaves = leaves.where((F.col("lines") > 1) & recurs).select("leaf").checkpoint()
     hashed = lines.select("leaf", "line", F.transform("tokens", lambda token: F.hash(token)).alias("tokens"))
     members = hashed.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
     places = members.select("leaf", "line", F.posexplode("tokens").alias("place", "token"))
@@ -77,10 +101,11 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     fitting = places.join(template, ["leaf", "place"]).groupBy("leaf", "line").agg(
         F.avg((F.col("token") == F.col("usual")).cast("double")).alias("share")
     )
-    fitting = fitting.where(F.col("share") >= tree.min_share).join(counts, ["leaf", "line"])
-    templates = fitting.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.sum("families").alias("families"))
-    by_template = fitting.join(templates.where(recurs(tree)).select("leaf"), "leaf", "left_semi").select("line")
-    return counts.where(recurs(tree)).select("line").unionByName(by_template).distinct()
+    fitting = fitting.where(F.col("share") >= tree.min_share).select("leaf", "line").checkpoint()
+    families = found.join(fitting, ["leaf", "line"], "left_semi").select("leaf", "family").distinct()
+    templates = families.groupBy("leaf").agg(F.count(F.lit(1)).alias("families")).where(recurs)
+    by_template = fitting.join(templates, "leaf", "left_semi").select("line")
+    return counts.where(recurs).select("line").unionByName(by_template).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

@@ -112,6 +112,17 @@ def test_copies_do_not_shield_a_recurring_line(spark):
     assert kept_lines(spark, texts) == [[own_words(i if i < 30 else 99)] for i in range(120)]
 
 
+def test_several_shared_lines_and_blank_ones(spark):
+    shared = [own_words(1000 + i, 5) for i in range(6)]
+    texts = ["\n".join([*shared[:3], "", own_words(i), "", own_words(100 + i), *shared[3:]]) for i in range(20)]
+    near = [[own_words(500 + k) for k in range(12)] for _ in range(20)]
+    for i, lines in enumerate(near):
+        lines[i % 12] = own_words(700 + i)
+    found = kept_lines(spark, [*texts, *("\n".join(lines) for lines in near)])
+    assert found[:20] == [["", own_words(i), "", own_words(100 + i)] for i in range(20)]
+    assert found[20:] == near
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
