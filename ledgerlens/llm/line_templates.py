@@ -5,9 +5,10 @@ then by their leading tokens, where a token with a digit counts as variable.
 The lines of one leaf share a template: at each place the token that most of
 the leaf's different lines have there; a line belongs to it if enough of its
 tokens fit. A template found in enough different documents is dropped from all
-of them, and so is any line that recurs word for word. Copies of one document
-share all their lines; they count as one document here, so that removing
-copies stays the task of deduplication. Everything runs as DataFrame functions.
+of them, and so is any line that recurs word for word, however short. Copies of
+one document share all their lines; they count as one document here, so that
+removing copies stays the task of deduplication. Everything runs as DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ class TemplateTree:
     """A line or template recurs from ``min_documents`` different documents on.
 
     ``min_share`` is the share of a line's tokens that must fit its leaf's
-    template. Lines of fewer than ``min_tokens`` tokens are never dropped: they
-    are too short to tell a template from an ordinary sentence. ``own_share`` is the share of its characters that a document must
+    template. Lines of fewer than ``min_tokens`` tokens go only when they recur
+    word for word: they are too short to tell a template from an ordinary
+    sentence. ``own_share`` is the share of its characters that a document must
     have in lines of its own to differ from a near copy.
     """
 
@@ -88,10 +90,10 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = with_leaf(lines_of(documents), tree)
     different = lines.groupBy("text", "line").agg(F.first("chars").alias("chars"), F.first("leaf").alias("leaf")).checkpoint()
     found = with_family(different, tree).distinct().checkpoint()
-    counts = found.where("leaf IS NOT NULL").groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("families"))
+    counts = found.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("families"))
     recurs = F.col("families") >= tree.min_documents
     # Leaves with several lines that together may recur; a single line is its own template.
-    leaves = counts.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("families").alias("families"))
+    leaves = counts.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("families").alias("families"))
     leaves = leaves.where((F.col("lines") > 1) & recurs).select("leaf").checkpoint()
     hashed = lines.select("leaf", "line", F.transform("tokens", lambda token: F.hash(token)).alias("tokens"))
     members = hashed.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))

@@ -123,6 +123,11 @@ def test_several_shared_lines_and_blank_ones(spark):
     assert found[20:] == near
 
 
+def test_short_lines_go_when_they_recur_word_for_word(spark):
+    texts = [f"{own_words(i)}\n\nMenu\nAll rights reserved.\nPage {i}" for i in range(10)]
+    assert kept_lines(spark, texts) == [[own_words(i), "", f"Page {i}"] for i in range(10)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
