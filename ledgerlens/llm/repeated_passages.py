@@ -168,19 +168,16 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
     whole = found.where("times > 1").select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     one = F.min(F.struct("doc_id", "text_key", "start", "windows", "place", "times", "kinds")).alias("one")
     unsure = found.where("kinds > 1").groupBy("seed", "content").agg(one).select("seed", "one.*").withColumn("single", F.col("times") == 1)
-    wanted = unsure.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("seed", "start", "windows", "place", "single", "kinds")).alias("runs"))
-    wanted = wanted.select("doc_id", "text_key", *(F.col(f"runs.{c}").cast("array<long>").alias(c) for c in ("seed", "start", "windows", "place", "single", "kinds")))
+
+    def with_runs(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("seed", "start", "windows", "place", "single")).alias("runs"))
+        wanted = wanted.select("doc_id", "text_key", *(F.col(f"runs.{c}").cast("array<long>").alias(c) for c in ("seed", "start", "windows", "place", "single")))
+        return given.join(wanted, ["doc_id", "text_key"])
 
     def slices(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_key, text, *runs in rows:
-            for seed, start, windows, place, single, kinds in zip(*runs, strict=True):
-                if kinds <= GROUP_RUNS:
-                    yield seed, doc_id, text_key, start, place, bool(single), text[start : start + windows + length - 1]
-                    continue
-                for at in range(start, start + windows):  # too many for one task: each window is a group of its own
-                    window = text[at : at + length]
-                    key = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
-                    yield key, doc_id, text_key, at, 0, bool(single), window
+            for seed, start, windows, place, single in zip(*runs, strict=True):
+                yield seed, doc_id, text_key, start, place, bool(single), text[start : start + windows + length - 1]
 
     def sort(rows: Iterator[tuple]) -> Iterator[tuple]:
         held, size = [], 0
@@ -194,10 +191,33 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
         if held:
             yield from repeated_windows(held, length)
 
-    texts = given.join(wanted, ["doc_id", "text_key"])
-    cut_out = map_rows(texts, slices, "seed long, doc_id long, text_key long, start long, place long, single boolean, part binary")
+    few = with_runs(unsure.where(F.col("kinds") <= GROUP_RUNS))
+    cut_out = map_rows(few, slices, "seed long, doc_id long, text_key long, start long, place long, single boolean, part binary")
     parts = map_rows(cut_out.repartition("seed").sortWithinPartitions("seed"), sort, "doc_id long, text_key long, start long, end long")
-    return whole.unionByName(parts)
+    spans = whole.unionByName(parts)
+    many = unsure.where(F.col("kinds") > GROUP_RUNS)
+    return spans if many.isEmpty() else spans.unionByName(counted_windows(with_runs(many), length))
+
+
+def counted_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Spans of the ``single`` runs whose windows occur more than once, for minimisers with too many runs for one task.
+
+    Spark counts equal windows by a 128-bit digest, partly before the shuffle, so no task gathers them.
+    """
+
+    def windows_of(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text_key, text, _, starts, windows, _, singles in rows:
+            for start, count, single in zip(starts, windows, singles, strict=True):
+                for at in range(start, start + count):
+                    yield hashlib.blake2b(text[at : at + length], digest_size=16).digest(), doc_id, text_key, at, bool(single)
+
+    spark = texts.sparkSession
+    windows_path, counts_path = (workspace.new_folder(spark, f"passage-{name}") for name in ("windows", "counts"))
+    map_rows(texts, windows_of, "window binary, doc_id long, text_key long, start long, single boolean").write.parquet(windows_path)
+    windows = spark.read.parquet(windows_path)
+    windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window").write.parquet(counts_path)
+    repeated = windows.where("single").join(spark.read.parquet(counts_path), "window")
+    return repeated.select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

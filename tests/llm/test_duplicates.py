@@ -65,6 +65,20 @@ def test_repeated_passages(documents, monkeypatch, group_runs):
         assert (row["n_removed"], row["n_spans"]) == (sum(gone), len([s for s in bytes(gone).split(b"\x00") if s]))
 
 
+def test_a_common_passage_is_not_gathered_in_a_task(spark, monkeypatch):
+    footer, sort = own_words(1, 40)[:230], repeated_passages.repeated_windows
+
+    def few_rows(rows, length):
+        assert len(rows) < 40
+        return sort(rows, length)
+
+    monkeypatch.setattr(repeated_passages, "GROUP_RUNS", 10)
+    monkeypatch.setattr(repeated_passages, "repeated_windows", few_rows)
+    rows = [(i, own_words(10 + i, 30) + footer + own_words(500 + i, 30)) for i in range(60)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(230 <= r["n_removed"] < 236 and r["n_spans"] == 1 for r in found)
+
+
 def test_leaks_with_edits(spark):
     some = random.Random(2)
     text = lambda n: " ".join("".join(some.choice("abcdefghij") for _ in range(5)) for _ in range(n))
