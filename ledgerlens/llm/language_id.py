@@ -9,7 +9,7 @@ of the sample that training did not see calibrates the scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -173,23 +173,24 @@ def train(labelled: DataFrame, how: Training = Training()) -> LanguageModel:
     return LanguageModel(languages, idf, weights, bias, temperature)
 
 
-def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (probability) for every row of ``documents``.
+def predict(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (probability) for every row of ``documents``, with its columns ``keep``.
 
-    Reads ``doc_id`` and ``text`` alone. A NULL text, an empty one or one without
+    Reads ``doc_id``, ``text`` and ``keep`` alone. A NULL text, an empty one or one without
     a letter is ``und`` with score 0, as is every text under a model without languages.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # features x languages, a fixed size
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         model = shared.value
-        for doc_id, text, lettered in rows:
+        for doc_id, text, lettered, *kept in rows:
             if lettered and model.languages:
                 chances = model.probabilities(text)
                 best = int(chances.argmax())
-                yield doc_id, model.languages[best], float(chances[best])
+                yield doc_id, model.languages[best], float(chances[best]), *kept
             else:
-                yield doc_id, UNDETERMINED, 0.0
+                yield doc_id, UNDETERMINED, 0.0, *kept
 
-    given = documents.select(F.col("doc_id").cast("long"), "text", F.col("text").rlike(r"\p{L}"))
-    return map_rows(given, work, "doc_id long, lang_pred string, score double")
+    given = documents.select(F.col("doc_id").cast("long"), "text", F.col("text").rlike(r"\p{L}"), *(F.col(c).alias(f"kept_{c}") for c in keep))
+    kinds = [f"{c} {documents.schema[c].dataType.simpleString()}".replace("bigint", "long") for c in keep]
+    return map_rows(given, work, ", ".join(["doc_id long, lang_pred string, score double", *kinds]))

@@ -114,19 +114,20 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     """``doc_id``, ``text`` without recurring lines, ``n_lines`` and ``n_dropped`` for every row of ``documents``.
 
     A NULL text stays NULL and an empty one empty, both with 0 lines dropped.
-    Repeated rows are copies of one document. A row without ``doc_id`` keeps its lines.
+    Repeated rows are copies of one document.
     """
     workspace.shared_root(documents.sparkSession)  # where checkpoints go
-    given = documents.select("doc_id", "text")
+    # A row without an id is matched by its text: equal texts lose the same lines.
+    given = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"))
     drops = recurring_lines(given, tree).checkpoint()
-    lines = given.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
-    found = lines.join(drops, "line").groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
+    lines = given.select("row", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
+    found = lines.join(drops, "line").groupBy("row").agg(F.collect_set("line").alias("drops"))
     all_lines = F.split("text", "\n")
     kept = F.when(F.col("drops").isNull(), all_lines).otherwise(
         F.filter(all_lines, lambda line: ~F.array_contains("drops", line_key(line)))
     )
     return (
-        given.join(found, "doc_id", "left")
+        given.join(found, "row", "left")
         .select("doc_id", F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"), kept.alias("kept"), "text")
         .select(
             "doc_id",
