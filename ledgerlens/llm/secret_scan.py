@@ -1,7 +1,7 @@
 """Search for secrets in texts, with a random forest against false positives.
 
-Candidates are long words with a digit. A random forest judges each from its
-length, its character transitions, how much of it dictionary words cover, the
+Candidates are long words with a digit, and every value that follows the name of
+a secret, such as a password. A random forest judges each from its length, its character transitions, how much of it dictionary words cover, the
 path or address it is part of, and the words next to it. The forest learns
 from labelled findings. Everything runs as DataFrame functions and Spark ML.
 """
@@ -19,12 +19,18 @@ MIN_LENGTH = 12
 SECRET_FROM = 0.5
 CANDIDATE = r"[A-Za-z0-9+/_\-]{12}|[0-9][A-Za-z0-9+/_\-]{8}"
 # An optional name with = or :, an optional quote, the value, closing marks.
-PARTS = r"""\A[("'`]*(?:([A-Za-z][A-Za-z_\-]*)["']?[=:]["']?)?(.*?)[)"'`.,;!?]*\z"""
+PARTS = r"""\A[("'`]*(?:([A-Za-z][A-Za-z0-9_.\-]*)["']?[=:]+["']?)?(.*?)[)"'`.,;!?]*\z"""
 SECRET_NAME = r"(?i)pass(word|wd|phrase)?\b|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+NAMED = rf"""(?i)\A[("'`]*[A-Za-z0-9_.\-]*(?:{SECRET_NAME[4:]})[A-Za-z0-9_.\-]*["']?[=:]+["']?[^=:"']"""
+MARKS = r"""\A[=:"'`(){}\[\].,;!?>-]*\z"""
 DICTIONARY = (
     r"(?i)the|and|tion|ing|ment|able|http|www|com|org|net|html|example|index|page|user|data|file|test|name|version|"
     r"release|mail|image|content|default|system|number|public|order|with|from|that|this|have|report|final|draft|build"
 )
+PLAIN_WORDS = (
+    "is must was for of and the holder garden expired field required string true false null none reset service "
+    "policy that should will can has been information optional invalid missing changed in to from with"
+).split()
 FEATURES = {
     "length": lambda v: F.length(v),
     "transitions": lambda v: pieces(v, r"[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+") / F.length(v),
@@ -35,7 +41,7 @@ FEATURES = {
     "path": lambda v: covered(v, r"[/.\\@:?&#%]"),
     "known_prefix": lambda v: v.rlike(r"\A(AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-|AIza|glpat-|eyJ)").cast("double"),
 }
-CONTEXT = ["named", "named_before"]
+CONTEXT = ["named", "named_before", "assigned"]
 
 
 def pieces(value: Column, pattern: str) -> Column:
@@ -53,7 +59,10 @@ def candidates(documents: DataFrame) -> DataFrame:
 
     def suspicious(place: Column) -> Column:
         word = F.get("words", place)
-        return (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]") & word.rlike(CANDIDATE)
+        last, earlier = F.get("words", place - 1), F.get("words", place - 2)
+        long = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]") & word.rlike(CANDIDATE)
+        follows = last.rlike(SECRET_NAME) | (last.isin("=", ":", "=>", ":=") & earlier.rlike(SECRET_NAME))
+        return long | word.rlike(NAMED) | (F.coalesce(follows, F.lit(False)) & ~word.rlike(MARKS))
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), suspicious)
     found = words.select("doc_id", "words", F.explode(places).alias("place"))
@@ -67,7 +76,11 @@ def with_features(found: DataFrame) -> DataFrame:
     split = found.withColumn("value", F.regexp_extract("word", PARTS, 2)).where(F.length("value") > 0)
     split = split.withColumns({k: make(F.col("value")).cast("double") for k, make in FEATURES.items()})
     return split.withColumns(
-        {"named": name.rlike(SECRET_NAME).cast("double"), "named_before": F.col("before").rlike(SECRET_NAME).cast("double")}
+        {
+            "named": name.rlike(SECRET_NAME).cast("double"),
+            "named_before": F.col("before").rlike(SECRET_NAME).cast("double"),
+            "assigned": ((F.length(name) > 0) | F.col("before").rlike("[=:]>?$")).cast("double"),
+        }
     )
 
 
@@ -82,7 +95,25 @@ def labelled_findings(spark: SparkSession, rows_per_kind: int = 120) -> DataFram
     letters = F.upper(F.translate(F.md5(i), "0123456789abcdef", "QWERTY2U7OP5KDFG"))
     mixed = F.translate(F.base64(F.unhex(F.sha2(i, 256))), "=", "")
     size = F.pmod(F.col("id"), F.lit(24)).cast("int") + 16
+    letters_only = F.translate(F.sha1(F.concat(i, F.lit("w"))), "0123456789abcdef", "qwertyuiopasdfgh")
+    short = F.pmod(F.col("id"), F.lit(9)).cast("int") + 4
+    chosen = F.concat(F.substr(letters_only, F.lit(1), short), F.substr(digits, F.lit(1), F.pmod(F.col("id"), F.lit(4)).cast("int") + 1))
+    marked = F.concat(F.initcap(F.substr(letters_only, F.lit(1), short)), F.substr(digits, F.lit(1), F.lit(1)), F.lit("&"), F.substr(digits, F.lit(2), F.lit(1)))
+    plain = F.array(*(F.lit(w) for w in PLAIN_WORDS))
+    plain = F.get(plain, F.pmod(F.col("id"), F.lit(len(PLAIN_WORDS))).cast("int"))
     kinds = [
+        (1, F.concat(F.lit("password="), chosen), "use the"),
+        (1, F.concat(F.lit("api_key="), chosen), "and then"),
+        (1, F.concat(F.lit("password="), marked), "in the"),
+        (1, F.concat(F.lit("secret:"), F.substr(letters_only, F.lit(1), short + 6)), "we had"),
+        (1, chosen, "the password:"),
+        (1, marked, "password ="),
+        (0, plain, "the password"),
+        (0, plain, "a token"),
+        (0, plain, "the secret:"),
+        (0, F.concat(F.lit("password="), plain), "with the"),
+        (0, F.concat(F.lit("token:"), plain), "set the"),
+        (0, F.substr(letters_only, F.lit(1), short), "the secret"),
         (1, F.concat(F.lit("password="), F.substr(digest, F.lit(1), size)), "use the"),
         (1, F.concat(F.lit('"'), digest, F.lit('"')), "token ="),
         (1, F.substr(mixed, F.lit(1), size), "api_key :"),

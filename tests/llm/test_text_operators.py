@@ -122,3 +122,14 @@ def test_secrets_against_lookalikes(spark):
     model = secret_scan.train(secret_scan.labelled_findings(spark))
     found = secret_scan.scan(rows, model).collect()
     assert sorted((r["doc_id"], r["place"]) for r in found) == [(0, 3), (1, 1)]
+
+
+def test_short_passwords_after_their_name(spark):
+    # All values are made up for the test.
+    texts = [
+        "set password=hunter2024 there", "with api_key=abc12345 only", "then password=Tr0ub4dor&3 too", "a secret:qwertyuiopasdfgh here",
+        "the password: hunter2024 works", "password = Tr0ub4dor&3", "the password is required", "a token of the secret garden", "password=required",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan(rows, secret_scan.train(secret_scan.labelled_findings(spark))).collect()
+    assert sorted((r["doc_id"], r["place"]) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
