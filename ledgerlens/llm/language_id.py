@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rows import map_rows
@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class Training:
-    """``rows_per_language`` bounds the sample that the weights are learnt from (about; by hash)."""
+    """``rows_per_language`` bounds the different texts that the weights are learnt from (chosen by hash)."""
 
     rows_per_language: int = 400
     epochs: int = 4
@@ -141,15 +141,21 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def train(labelled: DataFrame, how: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either, and texts without a letter, teach nothing."""
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = usable.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0), np.float32), np.zeros(0), 1.0)
     idf = inverse_frequencies(usable)
+    # Somewhat more than needed pass by hash; copies of a text count once, and the first in hash order stay.
+    ample = how.rows_per_language + 6 * how.rows_per_language**0.5 + 20
     share = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, min(1.0, how.rows_per_language / counts[lang])).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(1.0, ample / counts[lang])).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    drawn = usable.where(place < share).groupBy("lang", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy(place, "key")
+    drawn = drawn.withColumn("number", F.row_number().over(order)).where(F.col("number") <= how.rows_per_language)
 
     def sparse(rows: Iterator[tuple]) -> Iterator[tuple]:
         for lang, part, text in rows:
@@ -157,7 +163,7 @@ def train(labelled: DataFrame, how: Training = Training()) -> LanguageModel:
             yield lang, part, features.tobytes(), values.astype(np.float32).tobytes()
 
     sample = map_rows(
-        usable.where(place < share).select("lang", (place / share).alias("part"), "text"),
+        drawn.select("lang", (place / share).alias("part"), "text"),
         sparse,
         "lang string, part double, features binary, tfidf binary",
     ).collect()

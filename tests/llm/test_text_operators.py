@@ -98,6 +98,15 @@ def test_language_without_letters_or_labels(spark):
     assert {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
 
 
+def test_language_sample_holds_each_text_once(spark, monkeypatch):
+    sizes, fit = [], language_id.fit_ftrl
+    monkeypatch.setattr(language_id, "fit_ftrl", lambda rows, *rest: sizes.append(len(rows)) or fit(rows, *rest))
+    texts = [("one text copied often", "en")] * 300 + [(f"other text {i} of many", "en") for i in range(90)] + [("un texte", "fr")] * 50
+    how = language_id.Training(rows_per_language=40, calibration_share=0.0)
+    language_id.train(spark.createDataFrame(texts, "text string, lang string"), how)
+    assert sizes == [41]
+
+
 def test_url_rules_and_model(spark):
     urls = [
         "http://A.Example.com/en/1?x", "https://www.example.com/en/", "http://x.net/es/2", "http://x.com", None, "no url",
