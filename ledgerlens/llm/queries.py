@@ -15,12 +15,15 @@ from ledgerlens import workspace
 from ledgerlens.llm import (
     byte_bpe,
     decontamination,
+    fill_in_middle,
+    importance_resampling,
     language_id,
     line_templates,
     ngram_join,
     quality_rules,
     repeated_passages,
     secret_scan,
+    source_mixture,
     token_files,
     url_filter,
 )
@@ -104,3 +107,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     model = url_filter.train(url_filter.labelled_urls(spark))
     return url_filter.judge(table(spark, tables_dir, "pages"), URL_RULES, model)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-middle form of every document, with digests of the training text and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def source_mixture_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the training mixture takes from every document."""
+    return source_mixture.words_taken(table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw towards the benchmark's texts."""
+    return importance_resampling.draw_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
