@@ -22,6 +22,7 @@ from ledgerlens.llm.ranking import with_rank, with_sum_before
 WORDS = r"[^\x20\x09-\x0D]+"
 ROUNDS = 20
 SLOTS_PER_ROW = 4096
+SLOTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -118,16 +119,17 @@ def draw_slots(targets: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     slots = F.round(F.col("target") * blocks / F.col("source_size")).cast("long")
     counted = targets.where("source_size > 0").select("number", blocks.alias("blocks"), slots.alias("slots")).where("slots > 0")
     begun = with_sum_before(counted, [F.col("number")], F.col("slots"), "begin")
-    total = F.lit(begun.agg(F.sum("slots")).first()[0] or 0)
+    n_slots = begun.agg(F.sum("slots")).first()[0] or 0
     # A large source has many slots; they are listed in groups dealt over the tasks.
     step = F.lit(SLOTS_PER_ROW).cast("long")
     groups = begun.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, step)))
     turns = F.sequence(F.col("first"), F.least(F.col("first") + SLOTS_PER_ROW, F.col("slots")) - 1)
-    each = groups.repartition("number", "first").withColumn("turn", F.explode(turns))
+    tasks = max(targets.sparkSession.sparkContext.defaultParallelism, n_slots // SLOTS_PER_TASK)
+    each = groups.repartition(tasks, "number", "first").withColumn("turn", F.explode(turns))
     seed, passes = F.lit(how.seed), F.floor(F.col("turn") / F.col("blocks"))
     drawn = each.select(
         "number",
-        permuted(F.col("begin") + F.col("turn"), total, seed).alias("place"),
+        permuted(F.col("begin") + F.col("turn"), F.lit(n_slots), seed).alias("place"),
         permuted(F.pmod("turn", "blocks"), F.col("blocks"), seed, F.col("number"), passes).alias("block"),
     )
     return drawn.select(F.floor(F.col("place") / how.shard_slots).alias("shard"), F.pmod("place", F.lit(how.shard_slots)).alias("slot"), "number", "block")
@@ -152,7 +154,8 @@ def mix(placed: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     if with_text:
         taken = F.slice("all_words", F.col("first").cast("int") + 1, F.col("words").cast("int"))
         pieces = pieces.withColumn("text", F.array_join(taken, " ")).drop("all_words")
-    return draw_slots(targets, how).join(pieces, ["number", "block"]).drop("block")
+    # Both sides grow with the documents; their size cannot be told before they are listed, so neither may be broadcast.
+    return draw_slots(targets, how).hint("merge").join(pieces, ["number", "block"]).drop("block")
 
 
 def words_taken(documents: DataFrame, how: Mixture = Mixture()) -> DataFrame:
@@ -170,5 +173,5 @@ def words_taken(documents: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     taken = mix(placed, how).groupBy("number", "start").agg(F.sum("words").alias("taken"))
     # A document without words begins where the next one does.
     same = (placed["number"] == taken["number"]) & (placed["start"] == taken["start"]) & (placed["size"] > 0)
-    found = placed.join(taken, same, "left")
+    found = placed.join(taken.hint("merge"), same, "left")
     return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
