@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import decontamination, line_templates, ngram_join, repeated_passages
@@ -92,6 +93,30 @@ def test_leaks_with_edits(spark):
     assert {r["doc_id"]: r["distance"] for r in found}[1] == 0
 
 
+@pytest.mark.parametrize("length", [6, 12, 25, 50, 100, 200, 700])
+def test_heavily_edited_leaks_of_every_length(length):
+    some, search = random.Random(length), decontamination.Search()
+    text = lambda n: bytes(some.choice(b"abcdefghijklmnoprstuvw ") for _ in range(n))
+    items = [(i, text(length + some.randrange(length // 3))) for i in range(60)] + [(99, b"qqxzqq")]
+    rows = [(i, text(150) + decontamination.edited(item, search.slack(len(item)), some) + text(90)) for i, item in items]
+    found = {leak[:3] for index in decontamination.indexes_of(items, search) for leak in decontamination.leaks_in(rows, index)}
+    everything = {
+        (i, j, distance) for i, row in rows for j, item in items
+        if (distance := decontamination.best_match(item, row)[0]) <= search.slack(len(item))
+    }
+    assert found <= {(i, j, d) for i, j, least in everything for d in range(least, length)}
+    assert len({leak[:2] for leak in found}) >= 0.95 * len(everything)
+
+
+def test_pieces_are_compared_like_single_ones():
+    some = random.Random(4)
+    text = lambda n: bytes(some.choice(b"abc") for _ in range(n))
+    pieces, texts = [text(some.randint(1, 64)) for _ in range(50)], [text(90) for _ in range(50)]
+    as_rows = lambda many: np.frombuffer(b"".join(one.ljust(90) for one in many), np.uint8).reshape(len(many), 90)
+    found = decontamination.least_distances(as_rows(pieces)[:, :64], np.array([len(piece) for piece in pieces]), as_rows(texts))
+    assert found.tolist() == [decontamination.best_match(piece, text)[0] for piece, text in zip(pieces, texts, strict=True)]
+
+
 def test_best_match_is_the_edit_distance():
     assert decontamination.best_match(b"kitten", b"the sitting cat")[0] == 2
     assert decontamination.best_match(b"abc", b"xxabcxx") == (0, 5)
@@ -148,6 +173,11 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
 
 
+def test_leaks_in_empty_tables(spark):
+    none, some = spark.createDataFrame([], "item_id long, doc_id long, text string"), spark.createDataFrame([(1, 1, "a text")], "item_id long, doc_id long, text string")
+    assert [decontamination.find_leaks(a, b).count() for a, b in ((none, none), (none, some), (some, none), (some, some))] == [0, 0, 0, 1]
+
+
 @pytest.mark.parametrize("work", [ngram_join.similarity_components, repeated_passages.remove_repeats, line_templates.drop_recurring_lines])
 def test_empty_tables(spark, work):
     assert work(spark.createDataFrame([], "doc_id long, text string")).count() == 0
