@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import workspace
+from ledgerlens.operators.skew import salted_lookup_join
+
+LEAF_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -94,19 +97,24 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     recurs = F.col("families") >= tree.min_documents
     # Leaves with several lines that together may recur; a single line is its own template.
     leaves = counts.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("families").alias("families"))
-    leaves = leaves.where((F.col("lines") > 1) & recurs).select("leaf").checkpoint()
-    hashed = lines.select("leaf", "line", F.transform("tokens", lambda token: F.hash(token)).alias("tokens"))
-    members = hashed.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
-    places = members.select("leaf", "line", F.posexplode("tokens").alias("place", "token"))
-    votes = places.groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("votes"))
-    template = votes.groupBy("leaf", "place").agg(F.max(F.struct("votes", "token"))["token"].alias("usual"))
-    fitting = places.join(template, ["leaf", "place"]).groupBy("leaf", "line").agg(
-        F.avg((F.col("token") == F.col("usual")).cast("double")).alias("share")
-    )
-    fitting = fitting.where(F.col("share") >= tree.min_share).select("leaf", "line").checkpoint()
+    leaves = leaves.where((F.col("lines") > 1) & recurs).select("leaf", "lines").checkpoint()
+
+    def with_leaf_data(rows: DataFrame, data: DataFrame, row_bytes: int) -> DataFrame:
+        # The many lines of a large leaf are dealt over several tasks.
+        return salted_lookup_join(rows, data, "leaf", leaves, "lines", rows_per_split=LEAF_LINES, lookup_row_bytes=row_bytes)
+
+    codes = F.transform("tokens", lambda token: (F.pmod(F.hash(token), F.lit(1 << 16)) - (1 << 15)).cast("short"))
+    coded = with_leaf_data(lines.where("leaf IS NOT NULL").select("leaf", "line", codes.alias("tokens")), leaves.select("leaf"), 32)
+    members = coded.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens")).checkpoint()
+    votes = members.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("votes"))
+    usual = votes.groupBy("leaf", "place").agg(F.max(F.struct("votes", "token"))["token"].alias("token"))
+    template = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "token")))["token"].alias("usual")).checkpoint()
+    longest = template.agg(F.max(F.size("usual"))).first()[0] or 0
+    equal = F.size(F.filter(F.zip_with("tokens", "usual", lambda token, usual: token == usual), lambda same: same))
+    fitting = with_leaf_data(members, template, 2 * longest + 64).where(equal >= tree.min_share * F.size("tokens")).select("leaf", "line").checkpoint()
     families = found.join(fitting, ["leaf", "line"], "left_semi").select("leaf", "family").distinct()
     templates = families.groupBy("leaf").agg(F.count(F.lit(1)).alias("families")).where(recurs)
-    by_template = fitting.join(templates, "leaf", "left_semi").select("line")
+    by_template = with_leaf_data(fitting, templates.select("leaf"), 32).select("line")
     return counts.where(recurs).select("line").unionByName(by_template).distinct()
 
 
