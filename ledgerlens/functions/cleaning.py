@@ -111,3 +111,10 @@ def require_not_null(c: Column | str, name: str) -> Column:
     """Pass the value through, failing the job on NULL."""
     c = _col(c)
     return F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {name}"))).otherwise(c)
+
+
+def broken_rules() -> Column:
+    """The load rules that a raw row breaks: an array of missing_id, bad_amount and bad_date."""
+    impossible_date = is_day_month_year("posting_date") & day_month_year("posting_date").isNull()
+    rules = {"missing_id": F.col("transaction_id").isNull(), "bad_amount": ~is_valid_amount("amount_ccy"), "bad_date": impossible_date}
+    return F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in rules.items())))

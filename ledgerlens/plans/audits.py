@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import workspace
 from ledgerlens.functions import cleaning, vectors
 from ledgerlens.functions.categories import has_prediction
 from ledgerlens.operators import incremental
@@ -205,23 +206,18 @@ def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """One row per raw row and broken load rule (missing_id, bad_amount, bad_date)."""
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("transaction_id").isNull(), F.lit("missing_id")),
-            F.when(~cleaning.is_valid_amount("amount_ccy"), F.lit("bad_amount")),
-            F.when(
-                cleaning.is_day_month_year("posting_date") & cleaning.day_month_year("posting_date").isNull(),
-                F.lit("bad_date"),
-            ),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return raw.select("transaction_id", "posting_date", "amount_ccy", F.explode(reasons).alias("reason"))
+    return raw.select("transaction_id", "posting_date", "amount_ccy", F.explode(cleaning.broken_rules()).alias("reason"))
+
+
+def quarantine(raw: DataFrame, path: str) -> DataFrame:
+    """Write the rejected rows with their reason as a table at the new folder ``path`` and return what it holds."""
+    rejected_rows(raw).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
 
 
 def validate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine listing: every raw row the cleaning step would reject, with the reason."""
-    return rejected_rows(_raw(spark, tables_dir))
+    """The quarantine table: every raw row the cleaning step would reject, with the reason."""
+    return quarantine(_raw(spark, tables_dir), workspace.new_folder(spark, "quarantine"))
 
 
 def duplicate_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

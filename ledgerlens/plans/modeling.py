@@ -127,11 +127,7 @@ def train_model(
     """
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
-    k = weights.count()
-    if k < 2:
-        raise clf.TrainingRejected(f"at least two classes are required, found {k}")
-    if k > max_classes:
-        raise clf.TrainingRejected(f"{k} classes exceed max_classes={max_classes}")
+    clf.require_classes(weights.count(), max_classes)
     weighted = clf.weighted_training_rows(learn, weights, DESC)
     vecs = _vectors(weighted.select(DESC).distinct(), dim, store)
     train = weighted.join(vecs, on=DESC).persist(StorageLevel.MEMORY_AND_DISK)
@@ -199,10 +195,10 @@ def model_path(spark: SparkSession, purpose: str, name: str = MODEL_NAME) -> str
 
 
 def training_fingerprint(rows: DataFrame) -> str:
-    """Order-independent digest of the training input: row count and a hash sum of (id, description, label)."""
+    """Digest of what a model depends on: rows (in any order), vector length and the penalty of the fit."""
     h = F.xxhash64(F.col(ID), F.col(DESC), F.col(LABEL))
     row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
+    return f"{row['n']}:{row['h']}:trigrams-{EMBEDDING_DIM}:{clf.REG_PARAM}"
 
 
 def _fingerprint_path(path: str) -> str:
@@ -235,8 +231,9 @@ def train_and_store(
             model.save(path)
             workspace.write_text(spark, stored, fingerprint)
             labels = model.labels
-        summary = clf.class_weight_rows(rows, LABEL).withColumnRenamed(LABEL, "label")
-        return summary.select("label", "rows", "weight").where(F.col("label").isin(labels))
+        # A label that occurs in the holdout slice alone is no class of the model.
+        of_model = rows.where(F.col(LABEL).isin(labels))
+        return clf.class_weight_rows(of_model, LABEL).select(F.col(LABEL).alias("label"), "rows", "weight")
     finally:
         rows.unpersist()
 
@@ -441,6 +438,7 @@ def train_perceptron(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.Tra
     """
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
+    clf.require_classes(weights.count())
     weighted = clf.weighted_training_rows(learn, weights, DESC)
     balanced = clf.resample_balanced(weighted, [DESC, LABEL])
     indexer = StringIndexer(inputCol=LABEL, outputCol="label_index", stringOrderType="alphabetAsc").fit(learn)

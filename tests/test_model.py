@@ -50,10 +50,10 @@ def test_holdout_quality(spark, mid_dir, trained):
     model, rows, _ = trained
     taxonomy = [r[0] for r in read_table(spark, mid_dir, TAXONOMY).collect()]
     scored = modeling.score_rows(model, rows)
-    holdout = scored.where(F.col("holdout") & F.col("user_feedback_cat").isin(taxonomy))
-    n = holdout.count()
-    if n >= 300:
-        assert holdout.where(F.col("predicted") == F.col("user_feedback_cat")).count() / n >= 0.55
+    name = lambda column: F.lower(F.trim(column))
+    holdout = scored.where(F.col("holdout") & name("user_feedback_cat").isin([t.lower() for t in taxonomy]))
+    assert holdout.count() >= 300
+    assert holdout.where(name("predicted") == name("user_feedback_cat")).count() >= 0.8 * holdout.count()
     metrics = modeling.holdout_metrics(scored)
     mean_f1 = metrics.where(F.col("class_name").isin(taxonomy)).agg(F.avg(F.coalesce("f1", F.lit(0.0)))).first()[0]
     assert mean_f1 >= 0.70
@@ -81,3 +81,28 @@ def test_gate_refuses_and_stores_nothing(spark, tmp_path):
     summary = {r["label"]: (r["rows"], r["weight"]) for r in modeling.train_and_store(one_more, path).collect()}
     assert summary == {"Fuel": (251, 500 / (2 * 251)), "Fees": (249, 500 / (2 * 249))}
     assert workspace.exists(spark, path)
+
+
+def test_a_label_of_the_holdout_alone_is_no_class(spark, tmp_path):
+    import datetime as dt
+    import hashlib
+    from decimal import Decimal
+
+    from ledgerlens.schemas import ANALYTICS_SCHEMA
+
+    held_out = lambda number: hashlib.md5(number.encode()).hexdigest()[0] in "01"
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"T{i}", day.date(), f"SHOP {i % 7}", Decimal("1"), None, None, ["Fuel", "Fees"][i % 2], day, None) for i in range(600)]
+    rows = [row[:6] + ("Rare",) + row[7:] if held_out(row[0]) and i % 3 == 0 else row for i, row in enumerate(rows)]
+    found = modeling.train_and_store(spark.createDataFrame(rows, ANALYTICS_SCHEMA), str(tmp_path / "model")).collect()
+    assert {r["label"] for r in found} == {"Fuel", "Fees"}
+    assert sum(r["rows"] * r["weight"] for r in found) == pytest.approx(sum(r["rows"] for r in found))
+
+
+def test_more_classes_than_the_default_limit(spark):
+    labels = [(f"T{i}", f"SHOP {i}", f"L{i % 1010}", False) for i in range(2020)]
+    rows = spark.createDataFrame(labels, "transaction_id string, normalized_desc string, user_feedback_cat string, holdout boolean")
+    with pytest.raises(ValueError, match="1010 classes exceed"):
+        modeling.train_model(rows, dim=8)
+    model, _ = modeling.train_model(rows, dim=8, max_classes=2000)
+    assert len(model.labels) == 1010

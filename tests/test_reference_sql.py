@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import audits, enrichment, loading, modeling, reporting
+from ledgerlens.plans import audits, enrichment, loading, maintenance, modeling, monitoring, reporting
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -51,9 +51,12 @@ READ_ONLY = [
     (reporting.low_confidence_by_category, reporting.LOW_CONFIDENCE_BY_CATEGORY_SQL),
     (reporting.stale_predictions, reporting.STALE_PREDICTIONS_SQL),
     (reporting.merchant_confidence, reporting.MERCHANT_CONFIDENCE_SQL),
+    (monitoring.review_threshold_curve, monitoring.REVIEW_THRESHOLD_CURVE_SQL),
+    (maintenance.rebuild_analytics, maintenance.REBUILD_ANALYTICS_SQL),
 ]
 
 WRITING = [
+    (maintenance.standardize_labels, maintenance.STANDARDIZE_LABELS_SQL),
     (loading.incremental_insert, loading.INCREMENTAL_INSERT_SQL),
     (loading.etl_load_analytics, loading.ETL_LOAD_ANALYTICS_SQL),
     (loading.partitioned_layout, loading.PARTITIONED_LAYOUT_SQL),
@@ -83,5 +86,8 @@ def test_odd_tables_reports(spark):
         (reporting.monthly_category_spend, reporting.MONTHLY_CATEGORY_SPEND_SQL),
         (modeling.classification_auc, modeling.CLASSIFICATION_AUC_SQL),
         (enrichment.join_predictions, enrichment.JOIN_PREDICTIONS_SQL),
+        (monitoring.review_threshold_curve, monitoring.REVIEW_THRESHOLD_CURVE_SQL),
+        (maintenance.rebuild_analytics, maintenance.REBUILD_ANALYTICS_SQL),
+        (maintenance.standardize_labels, maintenance.STANDARDIZE_LABELS_SQL),
     ]:
         assert_same_rows(query(spark, odd), odd, sql)
