@@ -241,7 +241,7 @@ def leaks_in(chunk: list[tuple], index: GroupIndex) -> Iterator[tuple]:
     data, owner, place, at = laid_out([text for _, text in chunk], index)
     walked = index.walk(data, at)
     slacks = np.array([index.search.slack(len(text)) for _, text in index.items])
-    pairs = [pair for table in range(len(index.tables)) for pair in index.pairs(walked, table)]
+    pairs = [pair for table in range(len(index.tables)) for pair in index.pairs(walked, table) if len(pair[0])]
     if not pairs:
         return
     start, window = (np.concatenate(side) for side in zip(*pairs, strict=True))
