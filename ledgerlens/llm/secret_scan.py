@@ -1,8 +1,9 @@
 """Search for secrets in texts, with a random forest against false positives.
 
-Candidates are long words with a digit, and every value that follows the name of
-a secret, such as a password. A random forest judges each from its length, its character transitions, how much of it dictionary words cover, the
-path or address it is part of, and the words next to it. The forest learns
+Candidates are long words with a digit, every value that follows the name of a
+secret, such as a password, and the passwords in connection addresses. A random
+forest judges each from its length, its character transitions, how much of it
+dictionary words cover, the path or address it is part of, and the words next to it. The forest learns
 from labelled findings. Everything runs as DataFrame functions and Spark ML.
 """
 
@@ -20,8 +21,10 @@ SECRET_FROM = 0.5
 CANDIDATE = r"[A-Za-z0-9+/_\-]{12}|[0-9][A-Za-z0-9+/_\-]{8}"
 # An optional name with = or :, an optional quote, the value, closing marks.
 PARTS = r"""\A[("'`]*(?:([A-Za-z][A-Za-z0-9_.\-]*)["']?[=:]+["']?)?(.*?)[)"'`.,;!?]*\z"""
-SECRET_NAME = r"(?i)pass(word|wd|phrase)?\b|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+SECRET_NAME = r"(?i)pass(word|wd|phrase)?\b|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth(orization)?\b"
 NAMED = rf"""(?i)\A[("'`]*[A-Za-z0-9_.\-]*(?:{SECRET_NAME[4:]})[A-Za-z0-9_.\-]*["']?[=:]+["']?[^=:"']"""
+# user:password@ after the scheme of an address; the password may hold any mark but these.
+IN_ADDRESS = r"://[^/@:]*:([^/@]+)@"
 MARKS = r"""\A[=:"'`(){}\[\].,;!?>-]*\z"""
 DICTIONARY = (
     r"(?i)the|and|tion|ing|ment|able|http|www|com|org|net|html|example|index|page|user|data|file|test|name|version|"
@@ -62,7 +65,7 @@ def candidates(documents: DataFrame) -> DataFrame:
         last, earlier = F.get("words", place - 1), F.get("words", place - 2)
         long = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]") & word.rlike(CANDIDATE)
         follows = last.rlike(SECRET_NAME) | (last.isin("=", ":", "=>", ":=") & earlier.rlike(SECRET_NAME))
-        return long | word.rlike(NAMED) | (F.coalesce(follows, F.lit(False)) & ~word.rlike(MARKS))
+        return long | word.rlike(NAMED) | word.rlike(IN_ADDRESS) | (F.coalesce(follows, F.lit(False)) & ~word.rlike(MARKS))
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), suspicious)
     found = words.select("doc_id", "words", F.explode(places).alias("place"))
@@ -72,8 +75,9 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 def with_features(found: DataFrame) -> DataFrame:
     """Add ``value`` (the candidate without its name and marks) and the features."""
-    name = F.regexp_extract("word", PARTS, 1)
-    split = found.withColumn("value", F.regexp_extract("word", PARTS, 2)).where(F.length("value") > 0)
+    inside = F.regexp_extract("word", IN_ADDRESS, 1)
+    name = F.when(inside != "", "password").otherwise(F.regexp_extract("word", PARTS, 1))
+    split = found.withColumn("value", F.when(inside != "", inside).otherwise(F.regexp_extract("word", PARTS, 2))).where(F.length("value") > 0)
     split = split.withColumns({k: make(F.col("value")).cast("double") for k, make in FEATURES.items()})
     return split.withColumns(
         {

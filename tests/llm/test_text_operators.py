@@ -142,3 +142,16 @@ def test_short_passwords_after_their_name(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secret_scan.scan(rows, secret_scan.train(secret_scan.labelled_findings(spark))).collect()
     assert sorted((r["doc_id"], r["place"]) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+
+
+def test_passwords_in_addresses_and_authors(spark):
+    # All values are made up for the test.
+    texts = [
+        "connect to postgres://admin:S3cretPassw0rd@db.internal:5432/main now", "the author: Jane Smith", "author=Miller wrote it",
+        "see https://www.example.org/a:b/c@d", "DB_PASSWORD=Winter-Boat_81 is set", "authorization: Zk4rT9vQx2LmW8pB", "", None,
+    ]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, value string")
+    model = secret_scan.train(secret_scan.labelled_findings(spark))
+    found = secret_scan.scan(rows, model)
+    assert sorted((r["doc_id"], r["place"]) for r in found.collect()) == [(0, 2), (4, 0), (5, 1)]
+    assert secret_scan.scan(rows.limit(0), model).count() == 0
