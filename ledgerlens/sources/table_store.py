@@ -9,6 +9,9 @@ that hold changed rows:
    every other partition is left as it is;
 3. the stage is removed once the overwrite has succeeded.
 
+A date that loses all its rows has nothing in the stage, so such dates are noted
+beside it before it is written, and are overwritten with an empty file.
+
 If a run stops between 1 and 3, the next job on the table replays the
 committed stage before doing anything else. The stage holds whole partitions,
 so replaying it gives the same table as one clean run; no row is lost or
@@ -22,6 +25,7 @@ several tasks instead of one.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -32,6 +36,9 @@ from pyspark.sql import types as T
 from ledgerlens import workspace
 
 
+_EMPTIED = "__emptied"
+
+
 class StageInterrupted(RuntimeError):
     """Raised on request right after a stage is committed, to exercise recovery."""
 
@@ -75,18 +82,24 @@ class PartitionedTable:
         self.recover()
         self._layout(df).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
 
-    def rewrite_partitions(self, new_contents: DataFrame, interrupt_after_stage: bool = False) -> None:
-        """Replace the partitions present in ``new_contents`` with its rows.
+    def rewrite_partitions(
+        self, new_contents: DataFrame, interrupt_after_stage: bool = False, emptied: Sequence[dt.date] = ()
+    ) -> None:
+        """Replace the partitions present in ``new_contents`` with its rows, and the ``emptied`` ones with nothing.
 
         ``new_contents`` must hold every row of each partition it touches.
         """
         self.recover()
         stage = f"{self.stage_root}/{uuid.uuid4().hex}"
+        for value in emptied:
+            workspace.touch(self.spark, f"{stage}{_EMPTIED}/{value}")
         self._layout(new_contents).write.mode("errorifexists").partitionBy(self.partition_col).parquet(stage)
         if interrupt_after_stage:
             raise StageInterrupted(f"stopped after writing stage {stage}")
         self._apply(stage)
         workspace.remove_own(self.spark, stage)
+        if emptied:
+            workspace.remove_own(self.spark, f"{stage}{_EMPTIED}")
 
     def _apply(self, stage: str) -> None:
         # The stage is already laid out (one sorted run per date and task), so
@@ -108,6 +121,9 @@ class PartitionedTable:
             )
         finally:
             conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for value in workspace.list_children(self.spark, f"{stage}{_EMPTIED}"):
+            nothing = self.spark.createDataFrame([], self.schema).drop(self.partition_col)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_col}={value}")
 
     def recover(self) -> int:
         """Replay committed stages left by a run that stopped before applying them.
