@@ -120,13 +120,18 @@ def train_model(
     dim: int = EMBEDDING_DIM,
     store: DescriptionVectors | None = None,
     max_classes: int = clf.MAX_CLASSES,
+    balanced: bool = True,
 ) -> tuple[clf.TrainedModel, DataFrame]:
-    """Fit the balanced classifier on the non-holdout ``rows``; return it and its class weights.
+    """Fit the classifier on the non-holdout ``rows``; return it and its class weights.
+
+    Unless ``balanced``, every row weighs the same, and probabilities follow the frequency of the classes.
 
     ``max_classes`` bounds the model's size on the driver: classes x ``dim`` doubles.
     """
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
+    if not balanced:
+        weights = weights.withColumn("weight", F.lit(1.0))
     clf.require_classes(weights.count(), max_classes)
     weighted = clf.weighted_training_rows(learn, weights, DESC)
     vecs = _vectors(weighted.select(DESC).distinct(), dim, store)
@@ -433,8 +438,9 @@ def train_perceptron(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.Tra
     """Fit the perceptron (hidden layers 128, 64, 32) with early stopping on the holdout slice.
 
     Classes are balanced by deterministic resampling in proportion to the class
-    weights (the perceptron takes no weight column). Returns the model of the
-    best round, stored like the default model, and one record per round.
+    weights (the perceptron takes no weight column), to a bounded number of rows.
+    Equal holdout rows are scored once. Returns the model of the best round,
+    stored like the default model, and one record per round.
     """
     learn = rows.where(~F.col("holdout"))
     weights = clf.class_weight_rows(learn, LABEL)
@@ -446,16 +452,16 @@ def train_perceptron(rows: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[clf.Tra
     vecs = embed_descriptions(rows.select(DESC).distinct(), DESC, dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
 
-        def features(df: DataFrame) -> DataFrame:
+        def features(df: DataFrame, *more: str) -> DataFrame:
             joined = df.join(vecs, on=DESC)
             return indexer.transform(joined).select(
-                array_to_vector("text_embedding").alias(clf.FEATURES), F.col("label_index").cast("double")
+                array_to_vector("text_embedding").alias(clf.FEATURES), F.col("label_index").cast("double"), *more
             )
 
         train = features(balanced).persist(StorageLevel.MEMORY_AND_DISK)
-        holdout = features(rows.where(F.col("holdout")).where(F.col(LABEL).isin(labels))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        held_out = rows.where(F.col("holdout")).where(F.col(LABEL).isin(labels))
+        kinds = held_out.groupBy(DESC, LABEL).agg(F.count(F.lit(1)).alias("rows"))
+        holdout = features(kinds, "rows").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             best, history = clf.fit_mlp_early_stopping(train, holdout, labels, dim)
         finally:
