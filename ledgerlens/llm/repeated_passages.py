@@ -5,7 +5,8 @@ All such strings of a text are dealt out by their minimiser: the least hash of
 the short substrings in the window. Equal windows have equal minimisers at
 equal places, so repeats can only lie among windows with the same minimiser,
 and a run of neighbouring windows shares one. Runs that repeat as a whole are
-found by counting their hashes. Only where different runs meet at a minimiser
+found by counting their hashes: that of the minimiser, that of the whole run,
+and its length. Only where different runs meet at a minimiser
 are their suffixes sorted: a mergesort compares two suffixes by a binary search
 for their common extension on prefix hashes, neighbours in the sorted order
 with ``length`` bytes in common are repeats, and the bytes themselves confirm
@@ -157,17 +158,18 @@ def repeated_spans(given: DataFrame, length: int) -> DataFrame:
     map_rows(given, cut, RUNS).write.parquet(runs_path)
     runs = spark.read.parquet(runs_path)
     # Equal runs are one kind. A kind matters when it occurs twice, or when another kind has its minimiser.
-    runs.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("times")).write.parquet(kinds_path)
+    runs.groupBy("seed", "content", "windows").agg(F.count(F.lit(1)).alias("times")).write.parquet(kinds_path)
     kinds = spark.read.parquet(kinds_path)
     met = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    used = kinds.join(met, "seed", "left").where("times > 1 OR kinds > 1").select("content", "times", "kinds")
-    runs.join(used, "content").write.parquet(found_path)
+    used = kinds.join(met, "seed", "left").where("times > 1 OR kinds > 1").select("seed", "content", "windows", "times", "kinds")
+    # A run is known by two hashes and its length: one 64-bit hash would meet another run's in a large corpus.
+    runs.join(used, ["seed", "content", "windows"]).write.parquet(found_path)
     workspace.remove_own(spark, runs_path)
     workspace.remove_own(spark, kinds_path)
     found = spark.read.parquet(found_path)
     whole = found.where("times > 1").select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    one = F.min(F.struct("doc_id", "text_key", "start", "windows", "place", "times", "kinds")).alias("one")
-    unsure = found.where("kinds > 1").groupBy("seed", "content").agg(one).select("seed", "one.*").withColumn("single", F.col("times") == 1)
+    one = F.min(F.struct("doc_id", "text_key", "start", "place", "times", "kinds")).alias("one")
+    unsure = found.where("kinds > 1").groupBy("seed", "content", "windows").agg(one).select("seed", "windows", "one.*").withColumn("single", F.col("times") == 1)
 
     def with_runs(runs: DataFrame) -> DataFrame:
         wanted = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("seed", "start", "windows", "place", "single")).alias("runs"))
