@@ -6,6 +6,7 @@ Every operator here is a DataFrame -> DataFrame function; none writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,18 +40,20 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
 
 
-def dedupe_by_id(rows: DataFrame) -> DataFrame:
+def dedupe_by_id(rows: DataFrame, first: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL id; rows with a NULL id pass through unchanged.
 
     The kept row is the smallest by (label present first, then category_label,
     posting_date, txn_description, amount_ccy, currency_code), strings in
-    code-point order, NULL after every value. It is found with ``min`` over a
+    code-point order, NULL after every value. Columns named in ``first`` are
+    compared before these. It is found with ``min`` over a
     struct key inside a grouped aggregate, which Spark combines on the map side:
     an id repeated a million times costs one partial row per task, never a
     million-row group in one task.
     """
     order = ["category_label", "posting_date", "txn_description", "amount_ccy", "currency_code"]
     key = F.struct(
+        *first,
         F.col("category_label").isNull().alias("unlabelled"),
         *[part for c in order for part in _nulls_last(c)],
     )
