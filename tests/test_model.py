@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import classifier
 from ledgerlens.operators.classifier import TrainedModel
 from ledgerlens.plans import modeling
 from ledgerlens.sources.tables import ANALYTICS, TAXONOMY, read_table
@@ -106,3 +108,26 @@ def test_more_classes_than_the_default_limit(spark):
         modeling.train_model(rows, dim=8)
     model, _ = modeling.train_model(rows, dim=8, max_classes=2000)
     assert len(model.labels) == 1010
+
+
+def test_training_rows_are_sparse_and_in_few_partitions(spark, monkeypatch):
+    seen = {}
+
+    def fit(train):
+        seen["partitions"] = train.rdd.getNumPartitions()
+        seen["features"] = [r[0] for r in train.select(classifier.FEATURES).collect()]
+
+    monkeypatch.setattr(classifier, "fit_logistic", fit)
+    names = [(str(i), f"SHOP {i}", "AB"[i % 2], False) for i in range(40)]
+    rows = spark.createDataFrame(names, "transaction_id string, normalized_desc string, user_feedback_cat string, holdout boolean")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        modeling.train_model(rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert seen["partitions"] <= 2 * spark.sparkContext.defaultParallelism
+    assert len(seen["features"]) == 40
+    assert all(isinstance(v, SparseVector) and v.size == 768 for v in seen["features"])
