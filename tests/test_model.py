@@ -131,3 +131,16 @@ def test_training_rows_are_sparse_and_in_few_partitions(spark, monkeypatch):
     assert seen["partitions"] <= 2 * spark.sparkContext.defaultParallelism
     assert len(seen["features"]) == 40
     assert all(isinstance(v, SparseVector) and v.size == 768 for v in seen["features"])
+
+
+def test_rows_of_a_fit_come_in_equal_parts(spark, monkeypatch):
+    sizes = []
+
+    def note_sizes(train):
+        sizes.extend(len(part) for part in train.select("weight").rdd.glom().collect())
+
+    monkeypatch.setattr(modeling.clf, "fit_logistic", note_sizes)
+    rows = spark.range(800).selectExpr("concat('SHOP ', id) AS normalized_desc", "string(id % 4) AS user_feedback_cat", "false AS holdout")
+    modeling.train_model(rows)
+    assert sum(sizes) == 800
+    assert len(sizes) == 2 * spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
