@@ -112,6 +112,20 @@ def test_keyed_update_rewrites_only_touched_dates(spark):
     assert rows["C"] == [9.0] and rows["A"] is None and table.read().count() == len(BASE)
 
 
+def test_repeated_update_rewrites_nothing(spark):
+    table = fresh_table(spark, BASE)
+    src = spark.createDataFrame([("C", [9.0, 0.0]), ("A", [])], "transaction_id string, v array<double>")
+    assert keyed_update(table, src, ["transaction_id"], {"text_embedding": "v"}) == 2
+    before = _files_by_date(table)
+    assert keyed_update(table, src, ["transaction_id"], {"text_embedding": "v"}) == 0
+    assert _files_by_date(table) == before
+    # Only the place of the missing element differs.
+    for values in ([None, 9.0], [9.0, None]):
+        moved = spark.createDataFrame([("C", values)], src.schema)
+        assert keyed_update(table, moved, ["transaction_id"], {"text_embedding": "v"}) == 1
+        assert table.read().where("transaction_id = 'C'").first()["text_embedding"] == values
+
+
 def test_repeated_source_key_changes_nothing(spark):
     table = fresh_table(spark, BASE)
     src = spark.createDataFrame([("A", [1.0]), ("A", [2.0])], "transaction_id string, v array<double>")
