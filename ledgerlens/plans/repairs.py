@@ -141,7 +141,8 @@ def known_vectors(analytics: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
 def reuse_vectors(table: PartitionedTable, dim: int = EMBEDDING_DIM) -> int:
     """Give rows awaiting a vector the stored one of an equal description; return the number of dates rewritten."""
     table.recover()
-    return keyed_update(table, known_vectors(table.read(), dim), [DESC], {"text_embedding": "vector"}, target_filter=awaiting_vector())
+    known = known_vectors(table.read(), dim)
+    return keyed_update(table, known, [DESC], {"text_embedding": "vector"}, awaiting_vector(), filled={"text_embedding": dim})
 
 
 def reuse_stored_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,19 @@ def test_the_latest_usable_vector_is_reused(spark):
     found = {r["transaction_id"]: r["text_embedding"] for r in table.read().where("posting_date > '2024-01-31'").collect()}
     assert found == {"w": [0.5, 0.7], "v": [0.5, 0.7], "u": None, "t": None}
     assert repairs.reuse_vectors(table, dim=2) == 0
+
+
+def test_reused_vectors_join_their_rows_after_the_shuffle(spark, monkeypatch):
+    day = dt.date(2024, 1, 1)
+    table = table_of(spark, [("a", day, "X", RUN, [1.0, 0.0]), ("b", day, "X", RUN, None), ("c", day, "X", RUN, []), ("d", day, "Y", RUN, None)])
+    gathered, rewrite = {}, table.rewrite_partitions
+
+    def watched(contents, *args, **more):
+        gathered.update((r["transaction_id"], r["text_embedding"]) for r in contents.collect())
+        rewrite(contents, *args, **more)
+
+    monkeypatch.setattr(table, "rewrite_partitions", watched)
+    assert repairs.reuse_vectors(table, dim=2) == 1
+    assert gathered == {"b": None, "c": [], "d": None}
+    found = {r["transaction_id"]: r["text_embedding"] for r in table.read().collect()}
+    assert found == {"a": [1.0, 0.0], "b": [1.0, 0.0], "c": [1.0, 0.0], "d": None}
