@@ -29,7 +29,7 @@ from ledgerlens.operators.skew import salted_lookup_join
 from ledgerlens.plans.common import prepare_session
 from ledgerlens.plans.loading import copy_analytics
 from ledgerlens.schemas import EMBEDDING_DIM
-from ledgerlens.sources.table_store import PartitionedTable, StageInterrupted
+from ledgerlens.sources.table_store import COMPRESSION, PartitionedTable, StageInterrupted
 from ledgerlens.sources.tables import ANALYTICS, MODEL_SCORES, STAGED_VECTORS, read_table
 
 ID = "transaction_id"
@@ -206,12 +206,17 @@ def _vector_stage_root(table: PartitionedTable) -> str:
 
 def write_vector_stage(table: PartitionedTable, staged: DataFrame) -> str:
     path = f"{_vector_stage_root(table)}/{uuid.uuid4().hex}"
-    staged.write.mode("errorifexists").parquet(path)
+    staged.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path
 
 
 def _apply_vector_stage(
-    table: PartitionedTable, path: str, keys: list[str], only_pending: bool, interrupt_after_stage: bool = False
+    table: PartitionedTable,
+    path: str,
+    keys: list[str],
+    only_pending: bool,
+    interrupt_after_stage: bool = False,
+    filled: dict[str, int] | None = None,
 ) -> None:
     staged = table.spark.read.parquet(path)
     keyed_update(
@@ -221,6 +226,8 @@ def _apply_vector_stage(
         {"text_embedding": "text_embedding"},
         target_filter=awaiting_vector() if only_pending else None,
         interrupt_after_stage=interrupt_after_stage,
+        filled=filled,
+        stored=True,
     )
 
 
@@ -281,7 +288,7 @@ def compute_embeddings(table: PartitionedTable, dim: int = EMBEDDING_DIM, store:
         require_same_keys(keys, table.spark.read.parquet(path), [ID, DESC])
     finally:
         keys.unpersist()
-    _apply_vector_stage(table, path, [ID, DESC], only_pending=True)
+    _apply_vector_stage(table, path, [ID, DESC], only_pending=True, filled={"text_embedding": dim})
     workspace.remove_own(table.spark, path)
     return "ok"
 

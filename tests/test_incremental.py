@@ -190,3 +190,23 @@ def test_per_column_conditions_in_one_rewrite(spark):
     assert got["B"]["text_embedding"] == [7.0] and got["B"]["predicted_category"] == "Dining"
     assert got["D"]["text_embedding"] is None and got["D"]["predicted_category"] is None
     assert table.read().count() == len(BASE)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_only_rows_that_may_change_are_gathered_again(spark, monkeypatch, limit):
+    table = fresh_table(spark, [*BASE, ("E", "2024-01-01", "SHOP E", 5, None, None, None, [4.0, 4.0]), ("A", "2024-01-01", "SHOP A", 1, None, None, "Fees", None)])
+    gathered, rewrite = [], table.rewrite_partitions
+
+    def watched(contents, *args, **more):
+        gathered.extend(sorted(r["transaction_id"] for r in contents.collect()))
+        rewrite(contents, *args, **more)
+
+    monkeypatch.setattr(table, "rewrite_partitions", watched)
+    src = spark.createDataFrame([("A", [1.0, 0.0]), ("E", [2.0, 0.0]), ("C", [3.0, 0.0])], "transaction_id string, v array<double>")
+    touched = keyed_update(
+        table, src, ["transaction_id"], {"text_embedding": "v"}, enrichment.awaiting_vector(), broadcast_limit_bytes=limit, filled={"text_embedding": 2}
+    )
+    assert (touched, gathered) == (1, ["A", "A", "B"])
+    found = sorted((r["transaction_id"], r["text_embedding"]) for r in table.read().where("posting_date = '2024-01-01'").collect())
+    assert found == [("A", [1.0, 0.0]), ("A", [1.0, 0.0]), ("B", []), ("E", [4.0, 4.0])]
+    assert table.read().count() == len(BASE) + 2
