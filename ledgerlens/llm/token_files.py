@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, groupby
@@ -32,7 +33,9 @@ BLOCKS = "shard long, start long, n_tokens long, doc_ids binary, bounds binary,
 
 # Words of lower-case Latin letters, which the tokenizer neither changes nor splits.
 PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
-CLOSING_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?!\S)")
+# The pattern starts with the mark, not with the letter before it: marks are rare, so most of a text is skipped quickly.
+MARK = rb"[!-/:-@\[-`{-~]"
+CLOSING_MARKS = re.compile(MARK + rb"(?<=[a-z]" + MARK + rb")" + MARK + rb"*(?!\S)")
 # Byte-level vocabularies write a byte that has no visible character as the next free one from 256 on.
 HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 COMBINING = re.compile(rb"[\xcc\xcd]")
@@ -44,7 +47,7 @@ def separate(text: bytes) -> bytes:
     Fewer different words remain to be encoded. Texts with combining characters,
     which may merge with the letter or mark before them, are left as they are.
     """
-    return text if COMBINING.search(text) else CLOSING_MARKS.sub(rb" \1", text.lower())
+    return text if COMBINING.search(text) else CLOSING_MARKS.sub(rb" \g<0>", text.lower())
 
 
 class WordEncoder:
@@ -65,17 +68,17 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         split = [separate(text).split() for text in texts]
-        kind = f"<u{self.width}"
+        kind, tokenize = "H" if self.width == 2 else "I", self.tokenizer.model.tokenize
         new = set().union(*split).difference(self.known)
         plain = [word for word in new if PLAIN.fullmatch(word)]
         for word in plain:  # nothing to normalise or to split
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(HIDDEN_BYTES))]
-            self.known[word] = np.array(ids, dtype=kind).tobytes()
+            ids = [token.id for token in tokenize(word.decode("latin-1").translate(HIDDEN_BYTES))]
+            self.known[word] = struct.pack(f"<{len(ids)}{kind}", *ids)
         rest = list(new.difference(plain))
         for at in range(0, len(rest), 4096):
             part = rest[at : at + 4096]
             coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(c.ids, dtype=kind).tobytes() for c in coded), strict=True))
+            self.known.update(zip(part, (struct.pack(f"<{len(c.ids)}{kind}", *c.ids) for c in coded), strict=True))
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 

@@ -155,3 +155,8 @@ def test_passwords_in_addresses_and_authors(spark):
     found = secret_scan.scan(rows, model)
     assert sorted((r["doc_id"], r["place"]) for r in found.collect()) == [(0, 2), (4, 0), (5, 1)]
     assert secret_scan.scan(rows.limit(0), model).count() == 0
+
+
+def test_only_marks_that_close_a_word_are_set_apart():
+    given = b"One, two;) a.b (c) d-' 5, e!\n.f g,,x \xc3\xa9. H."
+    assert token_files.separate(given) == b"one , two ;) a.b (c ) d -' 5, e !\n.f g,,x \xc3\xa9. h ."
