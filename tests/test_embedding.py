@@ -142,6 +142,17 @@ def test_description_vector_table_embeds_once(spark):
         assert max(abs(a - b) for a, b in zip(got2[t], brute_force(t))) < 1e-12
 
 
+def test_features_are_the_filled_buckets_of_the_vector(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    from ledgerlens.operators.embedding import embed_features
+
+    got = {r[0]: r[1] for r in embed_features(spark.createDataFrame([(t,) for t in TEXTS], "normalized_desc string")).collect()}
+    for t in TEXTS:
+        assert isinstance(got[t], SparseVector) and got[t].size == 768 and got[t].numNonzeros() == len(got[t].indices)
+        assert max(abs(a - b) for a, b in zip(got[t].toArray(), brute_force(t))) < 1e-12
+
+
 def test_service_query_equals_builtin_embedding(spark, small_dir):
     from ledgerlens.plans import enrichment
 
